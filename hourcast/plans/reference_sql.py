@@ -193,3 +193,103 @@ d1 AS (
 SELECT zone_id, pickup_datetime, trip_count, diff_1,
   diff_1 - lag(diff_1) OVER (PARTITION BY zone_id ORDER BY pickup_datetime) AS diff_2
 FROM d1""")
+
+_SOURCE_FIELDS = [
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+    "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount",
+    "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+    "congestion_surcharge", "Airport_fee",
+]
+
+NULL_FIELD_PROBE_SQL = _with(_DISTINCT_TRIPS, "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS field, count(*) AS rows, count(*) FILTER (WHERE {f} IS NULL) AS null_rows FROM distinct_trips"
+    for f in _SOURCE_FIELDS))
+
+FILE_QUALITY_REPORT_SQL = _with(",".join([_DISTINCT_TRIPS, _TYPED_TRIPS, _RULES]) + """,
+copies AS (SELECT file_name, file_row_number, count(*) AS copies FROM trip_records GROUP BY 1, 2)""", """
+SELECT r.file_name,
+  count(*) AS rows,
+  CAST(sum(c.copies) - count(*) AS BIGINT) AS repeated_rows,
+  count(*) FILTER (WHERE ok_file AND ok_year AND ok_distance AND ok_passengers AND ok_total) AS valid_rows,
+  CASE WHEN max(file_month) IS NOT NULL
+       THEN count(*) FILTER (WHERE pickup_datetime < CAST(file_month AS TIMESTAMP)) END AS late_rows,
+  min(pickup_datetime) AS min_pickup,
+  max(pickup_datetime) AS max_pickup,
+  max(load_timestamp) AS load_timestamp
+FROM ruled_trips r JOIN copies c ON c.file_name = r.file_name AND c.file_row_number = r.file_row_number
+GROUP BY r.file_name""")
+
+REPEATED_TRIP_ROWS_SQL = """
+SELECT file_name, file_row_number, count(*) AS copies
+FROM trip_records GROUP BY file_name, file_row_number HAVING count(*) > 1"""
+
+HOLIDAY_TRIPS_SQL = _with(",".join([_BASE, _HOLIDAYS]), """
+SELECT c.file_name, c.file_row_number, c.pickup_datetime, c.pickup_location_id AS zone_id,
+  h.holiday_date, h.holiday_name
+FROM curated c JOIN holidays h ON CAST(c.pickup_datetime AS DATE) = h.holiday_date""")
+
+HOURLY_REVENUE_SQL = _with(",".join([_BASE, _HOLIDAYS]) + """,
+agg AS (
+  SELECT zone_id, pickup_hour, count(*) AS trip_count, avg(CAST(fare_amount AS DOUBLE)) AS avg_fare,
+    sum(total_amount) AS total_revenue
+  FROM cleaned GROUP BY zone_id, pickup_hour
+)""", """
+SELECT a.zone_id, a.pickup_hour, a.trip_count, a.avg_fare, a.total_revenue,
+  CAST(hour(a.pickup_hour) AS INTEGER) AS hour, CAST(dayofweek(a.pickup_hour) AS INTEGER) AS dayofweek,
+  CAST(dayofmonth(a.pickup_hour) AS INTEGER) AS dayofmonth, CAST(month(a.pickup_hour) AS INTEGER) AS month,
+  CAST(quarter(a.pickup_hour) AS INTEGER) AS quarter,
+  CASE WHEN h.holiday_date IS NOT NULL THEN 1 ELSE 0 END AS is_holiday
+FROM agg a LEFT JOIN holidays h ON CAST(a.pickup_hour AS DATE) = h.holiday_date""")
+
+ROWS_PER_ZONE_SQL = _with(_BASE, """
+SELECT zone_id, count(*) AS trips,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, zone_id ASC NULLS FIRST) AS INTEGER) AS rank
+FROM cleaned GROUP BY zone_id""")
+
+DISTINCT_HOURS_PER_ZONE_SQL = _with(_BASE, """
+SELECT zone_id, count(DISTINCT pickup_hour) AS hours FROM cleaned GROUP BY zone_id
+UNION ALL
+SELECT NULL AS zone_id, count(DISTINCT pickup_hour) AS hours FROM cleaned""")
+
+REVISED_ZONE_HOURS_SQL = _with(_BASE, """
+SELECT zone_id, pickup_hour, min(load_timestamp) AS first_load, max(load_timestamp) AS last_load,
+  count(DISTINCT load_timestamp) AS loads, count(*) AS trip_count
+FROM cleaned GROUP BY zone_id, pickup_hour HAVING count(DISTINCT load_timestamp) > 1""")
+
+COVERAGE_SUMMARY_SQL = _with(_PANEL, """
+SELECT min(pickup_datetime) AS first_hour, max(pickup_datetime) AS last_hour,
+  count(DISTINCT pickup_datetime) AS hours, count(DISTINCT zone_id) AS zones, count(*) AS rows,
+  CAST(sum(trip_count) AS BIGINT) AS trips
+FROM fact""")
+
+DEMAND_STATS_SQL = _with(_PANEL, """
+SELECT zone_id, min(trip_count) AS min_count, max(trip_count) AS max_count,
+  avg(trip_count) AS mean_count, stddev_samp(trip_count) AS std_count
+FROM fact GROUP BY ROLLUP (zone_id)""")
+
+HOUR_OF_DAY_PROFILE_SQL = _with(_PANEL, """
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, avg(trip_count) AS mean_count, count(*) AS rows
+FROM fact GROUP BY 1""")
+
+DAY_OF_WEEK_PROFILE_SQL = _with(_PANEL, """
+SELECT CAST(dayofweek(pickup_datetime) AS INTEGER) AS dayofweek, avg(trip_count) AS mean_count, count(*) AS rows
+FROM fact GROUP BY 1""")
+
+GAP_CELLS_SQL = _with(_PANEL, """
+SELECT zone_id, count(*) AS cells, count(*) FILTER (WHERE trip_count = 0) AS zero_cells,
+  count(*) - count(*) FILTER (WHERE trip_count = 0) AS observed_cells
+FROM fact GROUP BY ROLLUP (zone_id)""")
+
+HOLIDAY_DEMAND_LIFT_SQL = _with(",".join([_PANEL, _HOLIDAYS]) + """,
+flagged AS (
+  SELECT f.zone_id, f.trip_count, h.holiday_date IS NOT NULL AS hol
+  FROM fact f LEFT JOIN holidays h ON CAST(f.pickup_datetime AS DATE) = h.holiday_date
+),
+agg AS (
+  SELECT zone_id, avg(trip_count) FILTER (WHERE hol) AS holiday_mean,
+    avg(trip_count) FILTER (WHERE NOT hol) AS other_mean, count(*) FILTER (WHERE hol) AS holiday_hours
+  FROM flagged GROUP BY zone_id
+)""", """
+SELECT zone_id, holiday_mean, other_mean,
+  CASE WHEN other_mean <> 0 THEN holiday_mean / other_mean END AS lift, holiday_hours
+FROM agg""")

@@ -293,3 +293,193 @@ agg AS (
 SELECT zone_id, holiday_mean, other_mean,
   CASE WHEN other_mean <> 0 THEN holiday_mean / other_mean END AS lift, holiday_hours
 FROM agg""")
+
+_NAIVE = """,
+last_hour AS (SELECT max(pickup_datetime) AS hi FROM fact),
+grid AS (
+  SELECT z.zone_id, CAST(s.step AS INTEGER) AS step, l.hi + to_hours(s.step) AS pickup_datetime
+  FROM (SELECT DISTINCT zone_id FROM fact) z CROSS JOIN range(1, 169) s(step) CROSS JOIN last_hour l
+),
+naive AS (
+  SELECT g.zone_id, g.step, g.pickup_datetime, f.trip_count AS predicted
+  FROM grid g LEFT JOIN fact f
+    ON f.zone_id IS NOT DISTINCT FROM g.zone_id AND f.pickup_datetime = g.pickup_datetime - INTERVAL 168 HOUR
+),
+view AS (
+  SELECT n.zone_id, z.Zone AS zone_name, z.Borough AS borough, n.pickup_datetime AS datetime,
+    CAST(n.predicted AS BIGINT) AS predicted_demand
+  FROM naive n JOIN zone_lookup z ON n.zone_id = z.LocationID
+),
+zone_demand AS (
+  SELECT zone_id, any_value(zone_name) AS zone_name, avg(predicted_demand) AS mean_demand
+  FROM view GROUP BY zone_id
+)"""
+
+FORECAST_SEED_STATE_SQL = _with(_PANEL + """,
+tail AS (
+  SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY pickup_datetime DESC) AS back FROM fact
+)""", """
+SELECT zone_id, max(pickup_datetime) AS last_hour, list(trip_count ORDER BY pickup_datetime) AS history,
+  CAST(count(*) AS INTEGER) AS n
+FROM tail WHERE back <= 168 GROUP BY zone_id""")
+
+FIRST_HOURS_PER_ZONE_SQL = _with(_PANEL + """,
+numbered AS (
+  SELECT zone_id, CAST(row_number() OVER (PARTITION BY zone_id ORDER BY pickup_datetime) AS INTEGER) AS position,
+    pickup_datetime, trip_count
+  FROM fact
+)""", "SELECT * FROM numbered WHERE position <= 24")
+
+FUTURE_HOUR_GRID_SQL = _with(_PANEL + _NAIVE, "SELECT zone_id, step, pickup_datetime FROM grid")
+
+SEASONAL_NAIVE_FORECAST_SQL = _with(_PANEL + _NAIVE, "SELECT zone_id, step, pickup_datetime, predicted FROM naive")
+
+HISTORY_WITH_FORECAST_SQL = _with(_PANEL + _NAIVE, """
+SELECT zone_id, pickup_datetime, trip_count, CAST(NULL AS DOUBLE) AS predicted, false AS is_forecast FROM fact
+UNION ALL
+SELECT zone_id, pickup_datetime, NULL AS trip_count, CAST(predicted AS DOUBLE) AS predicted, true AS is_forecast
+FROM naive""")
+
+# The blend fed back through a recursive CTE, 24 steps per level.
+RECURSIVE_BASELINE_FORECAST_SQL = "WITH RECURSIVE " + _PANEL + _NAIVE + """,
+blend(zone_id, step, predicted) AS (
+  SELECT g.zone_id, g.step, (a24.trip_count + a168.trip_count) / 2.0
+  FROM grid g
+  JOIN fact a24 ON a24.zone_id IS NOT DISTINCT FROM g.zone_id AND a24.pickup_datetime = g.pickup_datetime - INTERVAL 24 HOUR
+  JOIN fact a168 ON a168.zone_id IS NOT DISTINCT FROM g.zone_id AND a168.pickup_datetime = g.pickup_datetime - INTERVAL 168 HOUR
+  WHERE g.step <= 24
+  UNION ALL
+  SELECT b.zone_id, b.step + 24, (b.predicted + a168.trip_count) / 2.0
+  FROM blend b CROSS JOIN last_hour l
+  JOIN fact a168 ON a168.zone_id IS NOT DISTINCT FROM b.zone_id
+    AND a168.pickup_datetime = l.hi + to_hours(b.step + 24) - INTERVAL 168 HOUR
+  WHERE b.step + 24 <= 168
+)
+SELECT b.zone_id, CAST(b.step AS INTEGER) AS step, l.hi + to_hours(b.step) AS pickup_datetime, b.predicted
+FROM blend b CROSS JOIN last_hour l"""
+
+DASHBOARD_FILTER_SQL = _with(_PANEL + _NAIVE, """
+SELECT * FROM view
+WHERE borough IN ('Northgate', 'Bayview')
+  AND CAST(datetime AS DATE) BETWEEN DATE '2024-07-02' AND DATE '2024-07-04'""")
+
+ZONE_DEMAND_SQL = _with(_PANEL + _NAIVE, "SELECT * FROM zone_demand")
+
+BOROUGH_DEMAND_SQL = _with(_PANEL + _NAIVE, """
+SELECT borough, CAST(sum(predicted_demand) AS BIGINT) AS total_demand, count(DISTINCT zone_id) AS zones
+FROM view GROUP BY borough""")
+
+TOP_ZONES_SQL = _with(_PANEL + _NAIVE + """,
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY mean_demand DESC, zone_id) AS INTEGER) AS rank, zone_id, zone_name, mean_demand
+  FROM zone_demand
+)""", "SELECT * FROM ranked WHERE rank <= 10")
+
+DASHBOARD_DOMAINS_SQL = _with(_PANEL + _NAIVE, """
+SELECT list_sort(list(DISTINCT zone_name) FILTER (WHERE zone_name IS NOT NULL)) AS zone_names,
+  list_sort(list(DISTINCT borough) FILTER (WHERE borough IS NOT NULL)) AS boroughs,
+  min(datetime) AS first_datetime, max(datetime) AS last_datetime
+FROM view""")
+
+ZONE_MAP_DEMAND_SQL = _with(_PANEL + _NAIVE + """,
+shapes AS (
+  SELECT TRY_CAST(regexp_replace(properties.locationid, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS zone_id,
+    json_extract_string(geometry, '$.type') AS geometry_type, geometry
+  FROM zone_shapes
+)""", """
+SELECT d.zone_id, d.zone_name, d.mean_demand, s.geometry_type, s.geometry
+FROM zone_demand d JOIN shapes s ON s.zone_id = d.zone_id""")
+
+DASHBOARD_REQUESTS_BATCH_SQL = _with(_PANEL + _NAIVE, """
+SELECT r.request_id, v.borough, count(*) AS hours, CAST(sum(v.predicted_demand) AS BIGINT) AS total_demand
+FROM dashboard_requests r JOIN view v
+  ON (len(COALESCE(r.zone_names, [])) = 0 OR list_contains(r.zone_names, v.zone_name))
+ AND (len(COALESCE(r.boroughs, [])) = 0 OR list_contains(r.boroughs, v.borough))
+ AND (r.start_date IS NULL OR CAST(v.datetime AS DATE) >= r.start_date)
+ AND (r.end_date IS NULL OR CAST(v.datetime AS DATE) <= r.end_date)
+GROUP BY r.request_id, v.borough""")
+
+PENDING_TRIP_FILES_SQL = """
+WITH monthly AS (
+  SELECT path, TRY_CAST(regexp_extract(path, '_(\\d{4}-\\d{2})\\.parquet$', 1) || '-01' AS DATE) AS file_month,
+    CAST(modification_time AS TIMESTAMP) AS modification_time
+  FROM landing_files
+  WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '_\\d{4}-\\d{2}\\.parquet$')
+)
+SELECT path, file_month, modification_time FROM monthly m
+WHERE file_month <= date_trunc('month', DATE '2024-11-20' - INTERVAL 2 MONTH)
+  AND NOT EXISTS (SELECT 1 FROM trip_records t WHERE t.file_name = m.path)
+  AND NOT EXISTS (SELECT 1 FROM trip_payloads p WHERE p.file_name = m.path)"""
+
+
+def _json_text(field: str) -> str:
+    return f"CASE WHEN is_object THEN json_extract_string(data, '$.\"{field}\"') END"
+
+
+_PAYLOAD_TEXT = """
+distinct_payloads AS (
+  SELECT DISTINCT ON (file_name, file_row_number) *,
+    COALESCE(CASE WHEN json_valid(data) THEN json_type(data) END = 'OBJECT', false) AS is_object
+  FROM trip_payloads
+),
+payload_text AS (
+  SELECT file_name, file_row_number, load_timestamp,
+""" + ",\n".join(
+    f"    {_json_text(f)} AS {f}" for f in _SOURCE_FIELDS if f != "Airport_fee"
+) + """,
+    COALESCE(""" + _json_text("Airport_fee") + ", " + _json_text("airport_fee") + """) AS Airport_fee
+  FROM distinct_payloads
+)"""
+
+
+def _code_text(col: str, alias: str) -> str:
+    return f"CAST(TRY_CAST({col} AS DECIMAL(38,0)) AS BIGINT) AS {alias}"
+
+
+def _money_text(col: str, alias: str) -> str:
+    return f"TRY_CAST({col} AS DECIMAL(20,2)) AS {alias}"
+
+
+_PAYLOAD_TYPED = f"""
+typed_trips AS (
+  SELECT file_name, file_row_number,
+    {_code_text('VendorID', 'vendor_id')},
+    TRY_CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_datetime,
+    TRY_CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff_datetime,
+    {_code_text('passenger_count', 'passenger_count')},
+    {_money_text('trip_distance', 'trip_distance')},
+    {_code_text('RatecodeID', 'rate_code_id')},
+    CASE upper(trim(store_and_fwd_flag)) WHEN 'Y' THEN true WHEN 'N' THEN false END AS store_and_fwd_flag,
+    {_code_text('PULocationID', 'pickup_location_id')},
+    {_code_text('DOLocationID', 'dropoff_location_id')},
+    {_code_text('payment_type', 'payment_type')},
+    {_money_text('fare_amount', 'fare_amount')},
+    {_money_text('extra', 'extra')},
+    {_money_text('mta_tax', 'mta_tax')},
+    {_money_text('tip_amount', 'tip_amount')},
+    {_money_text('tolls_amount', 'tolls_amount')},
+    {_money_text('improvement_surcharge', 'improvement_surcharge')},
+    {_money_text('total_amount', 'total_amount')},
+    {_money_text('congestion_surcharge', 'congestion_surcharge')},
+    {_money_text('Airport_fee', 'airport_fee')},
+    CAST(load_timestamp AS TIMESTAMP) AS load_timestamp,
+    TRY_CAST(NULLIF(regexp_extract(regexp_extract(file_name, '[^/]*$'), '(\\d{{4}})-(\\d{{2}})', 1), '') AS INTEGER)
+      AS file_year
+  FROM payload_text
+)"""
+
+FLATTEN_PAYLOAD_TRIPS_SQL = _with(",".join([_PAYLOAD_TEXT, _PAYLOAD_TYPED, _RULES, _CURATED]),
+                                  "SELECT * FROM curated")
+
+PAYLOAD_FIELD_INVENTORY_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (file_name, file_row_number) file_name, data,
+    COALESCE(CASE WHEN json_valid(data) THEN json_type(data) END = 'OBJECT', false) AS is_object
+  FROM trip_payloads
+),
+k AS (SELECT file_name, data, unnest(json_keys(data)) AS field FROM d WHERE is_object)
+SELECT file_name, field, count(*) AS rows,
+  count(*) FILTER (WHERE json_type(data, '$."' || field || '"') = 'NULL') AS null_rows
+FROM k GROUP BY file_name, field
+UNION ALL
+SELECT file_name, NULL AS field, count(*) AS rows, 0 AS null_rows FROM d WHERE NOT is_object GROUP BY file_name"""

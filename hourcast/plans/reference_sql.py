@@ -483,3 +483,54 @@ SELECT file_name, field, count(*) AS rows,
 FROM k GROUP BY file_name, field
 UNION ALL
 SELECT file_name, NULL AS field, count(*) AS rows, 0 AS null_rows FROM d WHERE NOT is_object GROUP BY file_name"""
+
+_ACF_LAGS = 50
+
+ACF_SQL = _with(_PANEL + """,
+centred AS (
+  SELECT zone_id, pickup_datetime, trip_count - avg(trip_count) OVER (PARTITION BY zone_id) AS d,
+    row_number() OVER (PARTITION BY zone_id ORDER BY pickup_datetime) AS t
+  FROM fact
+),
+ss AS (SELECT zone_id, sum(d * d) AS ss FROM centred GROUP BY zone_id),
+lags AS (SELECT CAST(k AS INTEGER) AS lag FROM range(1, """ + str(_ACF_LAGS + 1) + """) r(k)),
+prods AS (
+  SELECT a.zone_id, l.lag, sum(a.d * b.d) AS c
+  FROM centred a CROSS JOIN lags l
+  JOIN centred b ON b.zone_id IS NOT DISTINCT FROM a.zone_id AND b.t = a.t - l.lag
+  GROUP BY a.zone_id, l.lag
+)""", """
+SELECT s.zone_id, l.lag, CASE WHEN s.ss <> 0 THEN COALESCE(p.c, 0) / s.ss END AS acf
+FROM ss s CROSS JOIN lags l
+LEFT JOIN prods p ON p.zone_id IS NOT DISTINCT FROM s.zone_id AND p.lag = l.lag""")
+
+
+def _decomposition(y: str, multiplicative: bool) -> str:
+    detrend = "y / trend" if multiplicative else "y - trend"
+    centre = "raw_index / avg(raw_index) OVER (PARTITION BY zone_id)" if multiplicative \
+        else "raw_index - avg(raw_index) OVER (PARTITION BY zone_id)"
+    resid = "y / (trend * seasonal)" if multiplicative else "y - trend - seasonal"
+    return _PANEL + f""",
+base AS (
+  SELECT zone_id, pickup_datetime, CAST({y} AS DOUBLE) AS y,
+    CAST((row_number() OVER w - 1) % 168 AS INTEGER) AS position,
+    CASE WHEN count(*) OVER (w ROWS BETWEEN 84 PRECEDING AND 84 FOLLOWING) = 169 THEN
+      (0.5 * lag({y}, 84) OVER w + 0.5 * lead({y}, 84) OVER w
+       + sum({y}) OVER (w ROWS BETWEEN 83 PRECEDING AND 83 FOLLOWING)) / 168.0 END AS trend
+  FROM fact
+  WINDOW w AS (PARTITION BY zone_id ORDER BY pickup_datetime)
+),
+raw AS (SELECT zone_id, position, avg({detrend}) AS raw_index FROM base GROUP BY zone_id, position),
+idx AS (SELECT zone_id, position, {centre} AS seasonal FROM raw),
+decomposed AS (
+  SELECT b.zone_id, b.pickup_datetime, b.trend, i.seasonal,
+    CASE WHEN b.trend IS NOT NULL THEN {resid} END AS residual
+  FROM base b LEFT JOIN idx i ON i.zone_id IS NOT DISTINCT FROM b.zone_id AND i.position = b.position
+)"""
+
+
+DECOMPOSE_ADDITIVE_SQL = _with(_decomposition("trip_count", False), "SELECT * FROM decomposed")
+
+DECOMPOSE_MULTIPLICATIVE_SQL = _with(_decomposition("trip_count + 1", True), "SELECT * FROM decomposed")
+
+SEASONAL_PROFILE_SQL = _with(_decomposition("trip_count", False), "SELECT zone_id, position, seasonal FROM idx")

@@ -534,3 +534,11 @@ DECOMPOSE_ADDITIVE_SQL = _with(_decomposition("trip_count", False), "SELECT * FR
 DECOMPOSE_MULTIPLICATIVE_SQL = _with(_decomposition("trip_count + 1", True), "SELECT * FROM decomposed")
 
 SEASONAL_PROFILE_SQL = _with(_decomposition("trip_count", False), "SELECT zone_id, position, seasonal FROM idx")
+
+EXPORT_HOURLY_CSV_SQL = _with(_PANEL, "SELECT zone_id, pickup_datetime, trip_count FROM fact")
+
+READ_HOURLY_CSV_SQL = EXPORT_HOURLY_CSV_SQL
+
+EXPORT_TRIPS_CSV_SQL = _with(_BASE, """
+SELECT file_name, file_row_number, zone_id, pickup_hour, trip_distance, fare_amount, total_amount, load_timestamp
+FROM cleaned""")

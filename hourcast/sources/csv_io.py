@@ -40,36 +40,43 @@ def export_single_csv(df: DataFrame, path: str, order_by: list[str] | None = Non
     return parts[0]
 
 
+def _parse_as_text(spark: SparkSession, path: str, schema: T.StructType, header: bool = False):
+    """Read every column as text, then cast; a non-empty field that fails to cast marks a bad line."""
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(as_text).option("header", header).option("mode", "PERMISSIVE").csv(path)
+    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    bad = F.lit(False)
+    for f in schema.fields:
+        text = F.col(f.name)
+        bad = bad | (text.isNotNull() & (F.trim(text) != "") & text.try_cast(f.dataType).isNull())
+    line = F.concat_ws(",", *[F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields]).alias("line")
+    return raw.select(*typed, line, bad.alias("_bad"))
+
+
 def read_series_csv(spark: SparkSession, path: str, schema: T.StructType = HOURLY_CSV_SCHEMA,
                     on_bad_line: str = "fail") -> DataFrame:
     """Read headerless CSV by position with the given names and types.
 
     A line that does not parse never becomes a row with NULL keys: with
-    ``on_bad_line="fail"`` the read raises, with ``"drop"`` such lines are
-    left out (see ``bad_csv_lines`` to report them).
+    ``on_bad_line="fail"`` evaluating the rows raises an error quoting the
+    line, with ``"drop"`` such lines are left out (see ``bad_csv_lines`` to
+    report them). An empty field is a written NULL and stays NULL.
     """
-    mode = {"fail": "FAILFAST", "drop": "DROPMALFORMED"}[on_bad_line]
-    return (spark.read.schema(schema)
-            .option("header", False)
-            .option("mode", mode)
-            .option("timestampNTZFormat", TIMESTAMP_TEXT)
-            .csv(path))
+    parsed = _parse_as_text(spark, path, schema)
+    if on_bad_line == "fail":
+        message = F.concat(F.lit("unparsable CSV line: "), F.col("line"))
+        kept = parsed.where(F.when(F.col("_bad"), F.raise_error(message)).otherwise(F.lit(True)))
+    elif on_bad_line == "drop":
+        kept = parsed.where(~F.col("_bad"))
+    else:
+        raise ValueError("on_bad_line is 'fail' or 'drop'")
+    return kept.select(*[f.name for f in schema.fields])
 
 
 def bad_csv_lines(spark: SparkSession, path: str, schema: T.StructType = HOURLY_CSV_SCHEMA) -> DataFrame:
-    """Lines of a headerless CSV that do not parse under ``schema``, as raw text."""
-    corrupt = "_corrupt_record"
-    with_corrupt = T.StructType(schema.fields + [T.StructField(corrupt, T.StringType())])
-    parsed = (spark.read.schema(with_corrupt)
-              .option("header", False).option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", corrupt)
-              .option("timestampNTZFormat", TIMESTAMP_TEXT)
-              .csv(path))
-    key_missing = None
-    for field in schema.fields:
-        cond = F.col(field.name).isNull()
-        key_missing = cond if key_missing is None else (key_missing | cond)
-    return parsed.where(F.col(corrupt).isNotNull() | key_missing).select(F.col(corrupt).alias("line"))
+    """Lines of a headerless CSV that do not parse under ``schema``: the text and what did parse."""
+    parsed = _parse_as_text(spark, path, schema)
+    return parsed.where(F.col("_bad")).select("line", *[f.name for f in schema.fields])
 
 
 def export_partitioned_csv(df: DataFrame, path: str, partition_col: str) -> None:
@@ -83,9 +90,8 @@ def export_partitioned_csv(df: DataFrame, path: str, partition_col: str) -> None
 
 
 def read_csv_with_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV part files with a header under a declared schema."""
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .option("timestampNTZFormat", TIMESTAMP_TEXT)
-            .csv(path))
+    """Read CSV part files with a header under a declared schema; bad lines fail the read."""
+    parsed = _parse_as_text(spark, path, schema, header=True)
+    message = F.concat(F.lit("unparsable CSV line: "), F.col("line"))
+    return (parsed.where(F.when(F.col("_bad"), F.raise_error(message)).otherwise(F.lit(True)))
+            .select(*[f.name for f in schema.fields]))

@@ -542,3 +542,13 @@ READ_HOURLY_CSV_SQL = EXPORT_HOURLY_CSV_SQL
 EXPORT_TRIPS_CSV_SQL = _with(_BASE, """
 SELECT file_name, file_row_number, zone_id, pickup_hour, trip_distance, fare_amount, total_amount, load_timestamp
 FROM cleaned""")
+
+INGEST_NEW_TRIP_FILES_SQL = "SELECT DISTINCT ON (file_name, file_row_number) * FROM trip_records"
+
+INGEST_PAYLOAD_FILES_SQL = """
+SELECT data, file_name, file_row_number, load_timestamp
+FROM (SELECT DISTINCT ON (file_name, file_row_number) * FROM trip_payloads)"""
+
+STREAM_HOURLY_COUNTS_SQL = _with(_BASE, """
+SELECT zone_id, pickup_hour AS pickup_datetime, count(*) AS trip_count, max(load_timestamp) AS last_load_timestamp
+FROM cleaned GROUP BY zone_id, pickup_hour""")

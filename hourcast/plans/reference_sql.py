@@ -552,3 +552,5 @@ FROM (SELECT DISTINCT ON (file_name, file_row_number) * FROM trip_payloads)"""
 STREAM_HOURLY_COUNTS_SQL = _with(_BASE, """
 SELECT zone_id, pickup_hour AS pickup_datetime, count(*) AS trip_count, max(load_timestamp) AS last_load_timestamp
 FROM cleaned GROUP BY zone_id, pickup_hour""")
+
+REFRESH_LAYERS_SQL = HOURLY_FEATURES_SQL

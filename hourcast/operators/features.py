@@ -60,26 +60,54 @@ def lead_columns(y: str = "trip_count", offsets=(1, 24, 168), w=None, prefix: st
     return [F.lead(y, k).over(w).alias(f"{prefix}{k}") for k in offsets]
 
 
+def with_running_sums(df: DataFrame, y: str = "trip_count", w=None) -> DataFrame:
+    """Add running count, sum and sum of squares of ``y`` up to each row (inclusive)."""
+    w = w if w is not None else series_window()
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v = F.col(y)
+    return df.select("*", F.count(v).over(upto).alias("_cn"), F.sum(v).over(upto).alias("_cs"),
+                     F.sum(v * v).over(upto).alias("_cq"))
+
+
+def trailing(n: int, w=None) -> tuple[Column, Column, Column]:
+    """Count, sum and sum of squares of the ``n`` rows before each row (current row excluded).
+
+    Differences of running sums: O(rows) per series, where a sliding frame is
+    re-aggregated for every row (O(rows x n)). Integer counts keep the sums exact.
+    Needs ``with_running_sums`` first.
+    """
+    w = w if w is not None else series_window()
+
+    def before(c: str) -> Column:
+        return F.coalesce(F.lag(c, 1).over(w), F.lit(0)) - F.coalesce(F.lag(c, n + 1).over(w), F.lit(0))
+
+    return before("_cn"), before("_cs"), before("_cq")
+
+
+def _mean(cnt: Column, total: Column) -> Column:
+    return F.when(cnt > 0, total.cast("double") / cnt.cast("double"))
+
+
+def _sample_std(cnt: Column, total: Column, squares: Column) -> Column:
+    num = (cnt * squares - total * total).cast("double")
+    return F.when(cnt > 1, F.sqrt(F.greatest(num, F.lit(0.0)) / (cnt * (cnt - 1)).cast("double")))
+
+
 def rolling_columns(y: str = "trip_count", w=None, strict: bool = False) -> list[Column]:
     """Trailing mean of 24 and 168 rows and sample deviation of 24 rows, current row excluded.
 
-    With ``strict`` a value exists only when the whole window is available.
+    Needs ``with_running_sums`` first. With ``strict`` a value exists only
+    when the whole window is available.
     """
     w = w if w is not None else series_window()
-    f24 = w.rowsBetween(-24, -1)
-    f168 = w.rowsBetween(-168, -1)
-    avg24 = F.avg(y).over(f24)
-    avg168 = F.avg(y).over(f168)
-    std24 = F.stddev_samp(y).over(f24)
+    n24, s24, q24 = trailing(24, w)
+    n168, s168, _ = trailing(168, w)
+    avg24, avg168, std24 = _mean(n24, s24), _mean(n168, s168), _sample_std(n24, s24, q24)
     if strict:
-        n24 = F.count(y).over(f24)
-        n168 = F.count(y).over(f168)
         avg24 = F.when(n24 == 24, avg24)
         avg168 = F.when(n168 == 168, avg168)
         std24 = F.when(n24 == 24, std24)
-    return [avg24.cast("double").alias("rolling_avg_24h"),
-            avg168.cast("double").alias("rolling_avg_7d"),
-            std24.cast("double").alias("rolling_std_24h")]
+    return [avg24.alias("rolling_avg_24h"), avg168.alias("rolling_avg_7d"), std24.alias("rolling_std_24h")]
 
 
 def hourly_features(fact: DataFrame, holidays: DataFrame, run_ts: Column | None = None,
@@ -88,7 +116,7 @@ def hourly_features(fact: DataFrame, holidays: DataFrame, run_ts: Column | None
     base = flag_holidays(with_calendar(fact.select("zone_id", "pickup_datetime", "trip_count",
                                                    *(["load_timestamp"] if with_audit else []))), holidays)
     w = series_window()
-    out = base.select("*", *lag_columns(w=w), *rolling_columns(w=w))
+    out = with_running_sums(base, w=w).select("*", *lag_columns(w=w), *rolling_columns(w=w))
     out = out.where(F.col("lag_168").isNotNull())
     cols = list(FEATURE_TABLE_COLUMNS)
     if with_audit:
@@ -102,7 +130,7 @@ def as_written_features(fact: DataFrame, holidays: DataFrame) -> DataFrame:
     """Legacy feature table: 'lags' look forward and each zone loses its last 168 hours."""
     base = flag_holidays(with_calendar(fact.select("zone_id", "pickup_datetime", "trip_count")), holidays)
     w = series_window()
-    out = base.select("*", *lead_columns(w=w), *rolling_columns(w=w))
+    out = with_running_sums(base, w=w).select("*", *lead_columns(w=w), *rolling_columns(w=w))
     return out.where(F.col("lag_168").isNotNull()).select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -115,7 +143,8 @@ def training_view(features: DataFrame) -> DataFrame:
 def strict_rolling_features(fact: DataFrame) -> DataFrame:
     """Rolling mean and deviation that exist only over full windows; no row dropped."""
     w = series_window()
-    return fact.select("zone_id", "pickup_datetime", "trip_count", *rolling_columns(w=w, strict=True))
+    base = with_running_sums(fact.select("zone_id", "pickup_datetime", "trip_count"), w=w)
+    return base.select("zone_id", "pickup_datetime", "trip_count", *rolling_columns(w=w, strict=True))
 
 
 def demand_differences(fact: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from hourcast.functions import calendar_parts
 from hourcast.operators.features import FEATURES, flag_holidays
 from hourcast.operators.panel import ntz_literal
 from hourcast.operators.series import HORIZON, tail_state
+from hourcast.session import ship_package
 
 CALENDAR = ["hour", "dayofweek", "dayofmonth", "month", "quarter", "year", "dayofyear", "is_holiday"]
 FORECAST_COLUMNS = ["zone_id", "pickup_datetime"] + FEATURES[1:] + ["trip_count"]
@@ -134,6 +135,7 @@ def recursive_forecast(spark: SparkSession, fact: DataFrame, holidays: DataFrame
     function mapping a feature matrix (rows x 15, in ``FEATURES`` order) to
     predictions. A zone with fewer than 168 hours of history is an error.
     """
+    ship_package(spark)
     if last is None:
         last = fact.agg(F.max("pickup_datetime")).first()[0]
     history = fact.where(F.col("pickup_datetime") <= ntz_literal(last))

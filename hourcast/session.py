@@ -59,3 +59,37 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so plain file APIs can use the path."""
     return re.sub(r"^file:(//)?", "", path) if path.startswith("file:") else path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``hourcast`` importable in Python workers (once per SparkContext).
+
+    Grouped and batched pandas functions are pickled by reference to this
+    package, so executors need it. When it is not installed there, a zip of
+    the package is registered with ``addPyFile`` and served to every
+    executor by Spark.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = local_path(new_run_folder(spark, "python_package"))
+    if "://" in folder:
+        folder = tempfile.mkdtemp(prefix="hourcast-")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "hourcast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

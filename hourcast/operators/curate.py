@@ -2,8 +2,11 @@
 
 Source rows arrive with lineage (file_name, file_row_number, load_timestamp).
 A restarted load may append the same source row twice with the same lineage,
-so every job first keeps one row per lineage key. The key is close to unique,
-so that shuffle is evenly spread however skewed the pickup zones are.
+so every job keeps one row per lineage key. Copies under one key are equal
+in every column, so rules and projections run before that de-duplication:
+only the rows and columns a job needs cross the shuffle, and Catalyst prunes
+the scan to them. The key is close to unique, so the shuffle is evenly spread
+however skewed the pickup zones are.
 """
 
 from __future__ import annotations
@@ -109,18 +112,19 @@ def flatten_typed(typed: DataFrame, run_ts: Column | None = None) -> DataFrame:
 
 def flatten_trips(records: DataFrame, run_ts: Column | None = None) -> DataFrame:
     """Curated trips from raw trip rows: one row per kept distinct lineage."""
-    return flatten_typed(typed_trips(dedupe_lineage(records)), run_ts)
+    return dedupe_lineage(flatten_typed(typed_trips(records), run_ts))
 
 
 def quarantine_trips(records: DataFrame) -> DataFrame:
     """Rejected source rows with the first rule each breaks."""
-    typed = typed_trips(dedupe_lineage(records))
+    typed = typed_trips(records)
     rules = rule_columns(typed)
     reason = None
     for name in reversed(REJECT_RULES):
         reason = F.when(~rules[name], F.lit(name)) if reason is None else F.when(~rules[name], F.lit(name)).otherwise(reason)
-    return (typed.select("file_name", "file_row_number", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    rejected = (typed.select("file_name", "file_row_number", reason.alias("reason"))
+                .where(F.col("reason").isNotNull()))
+    return dedupe_lineage(rejected)
 
 
 def clean_trips(curated: DataFrame, run_ts: Column | None = None) -> DataFrame:
@@ -137,15 +141,19 @@ def clean_trips(curated: DataFrame, run_ts: Column | None = None) -> DataFrame:
 
 def validity_counts(records: DataFrame) -> DataFrame:
     """One row: distinct source rows and rows passing each rule on its own."""
-    typed = typed_trips(dedupe_lineage(records))
+    typed = typed_trips(records)
     rules = rule_columns(typed)
-    return typed.agg(
+    flags = dedupe_lineage(typed.select(
+        *LINEAGE_KEY,
+        rules["distance"].alias("d"), rules["passengers"].alias("p"), rules["total"].alias("t"),
+        (rules["file_month"] & rules["pickup_year"]).alias("y")))
+    return flags.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(rules["distance"]).alias("distance_ok"),
-        F.count_if(rules["passengers"]).alias("passengers_ok"),
-        F.count_if(rules["total"]).alias("total_ok"),
-        F.count_if(rules["file_month"] & rules["pickup_year"]).alias("year_ok"),
-        F.count_if(valid_condition(typed)).alias("valid_rows"),
+        F.count_if("d").alias("distance_ok"),
+        F.count_if("p").alias("passengers_ok"),
+        F.count_if("t").alias("total_ok"),
+        F.count_if("y").alias("year_ok"),
+        F.count_if(F.col("d") & F.col("p") & F.col("t") & F.col("y")).alias("valid_rows"),
     )
 
 

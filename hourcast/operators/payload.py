@@ -39,8 +39,13 @@ def payload_fields(payloads: DataFrame) -> DataFrame:
 
 
 def flatten_payload_trips(payloads: DataFrame, run_ts: Column | None = None) -> DataFrame:
-    """Curated trips from the JSON feed, with the rules of the columnar feed."""
-    return flatten_typed(typed_trips(payload_fields(dedupe_lineage(payloads))), run_ts)
+    """Curated trips from the JSON feed, with the rules of the columnar feed.
+
+    Copies under one lineage carry the same text, so texts are parsed and
+    filtered first and only the typed, kept rows cross the de-duplication
+    shuffle, never the raw JSON.
+    """
+    return dedupe_lineage(flatten_typed(typed_trips(payload_fields(payloads)), run_ts))
 
 
 def payload_field_inventory(payloads: DataFrame) -> DataFrame:

@@ -52,15 +52,35 @@ def dedupe_lineage(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(LINEAGE_KEY)
 
 
-def typed_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def file_attributes(raw: DataFrame) -> DataFrame:
+    """Year and first day of the month named in each distinct file name.
+
+    File names are few next to rows, so the name parsing runs once per file
+    and is attached to the rows by a size-checked broadcast join instead of
+    being evaluated on every row.
+    """
+    names = raw.select("file_name").distinct()
+    return bounded_broadcast(names.select(
+        "file_name", file_year(F.col("file_name")).alias("_file_year"),
+        file_month(F.col("file_name")).alias("_file_month")))
+
+
+def typed_trips(raw: DataFrame, keep: tuple[str, ...] = (), per_file_lookup: bool = True) -> DataFrame:
     """Typed and renamed source fields with lineage, before any filter.
 
     ``raw`` carries the source fields under their delivered names; numbers
     may be doubles, decimals or numeric text. Amounts and distance become
     decimal(20,2) rounded half away from zero, codes become bigint, the
     store-and-forward flag becomes boolean. Columns named in ``keep`` are
-    passed through unchanged.
+    passed through unchanged. ``_file_year`` and ``_file_month`` carry the
+    file-name rules; with ``per_file_lookup`` off (streams) they are parsed
+    on each row.
     """
+    if per_file_lookup:
+        raw = raw.join(file_attributes(raw), "file_name", "left")
+    else:
+        raw = raw.select("*", file_year(F.col("file_name")).alias("_file_year"),
+                         file_month(F.col("file_name")).alias("_file_month"))
     cols = [
         F.col("file_name"),
         F.col("file_row_number").cast("bigint").alias("file_row_number"),
@@ -77,13 +97,13 @@ def typed_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ]
     cols += [as_money(src).alias(dst) for src, dst in MONEY_FIELDS]
     cols += [F.col("load_timestamp").cast("timestamp_ntz").alias("load_timestamp")]
-    cols += [F.col(c) for c in keep]
+    cols += [F.col(c) for c in keep] + [F.col("_file_year"), F.col("_file_month")]
     return raw.select(*cols)
 
 
 def rule_columns(typed: DataFrame) -> dict[str, Column]:
     """Each validity rule as a non-null boolean column over typed trips."""
-    y = file_year(F.col("file_name"))
+    y = F.col("_file_year")
     pickup_year = F.year("pickup_datetime")
     return {
         "file_month": y.isNotNull(),
@@ -192,7 +212,7 @@ def file_quality_report(records: DataFrame) -> DataFrame:
                     F.any_value("load_timestamp").alias("load_timestamp"),
                     *[F.any_value(c).alias(c) for c in source_cols]))
     typed = typed_trips(per_row, keep=("copies",))
-    month = file_month(F.col("file_name"))
+    month = F.col("_file_month")
     late = F.when(month.isNotNull() & F.col("pickup_datetime").isNotNull(),
                   F.col("pickup_datetime") < month.cast("timestamp_ntz"))
     return (typed.groupBy("file_name").agg(

@@ -114,16 +114,6 @@ def settings_key(settings: BoostSettings, extra: dict) -> str:
     return hashlib.sha256(blob.encode()).hexdigest()[:20]
 
 
-def input_signature(spark: SparkSession, paths: list[str]) -> list:
-    """Path, size and modification time of every file under ``paths`` (no content read)."""
-    rows = []
-    for p in paths:
-        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
-                   .select("path", "length", "modificationTime").collect())
-        rows += sorted((r["path"], r["length"], str(r["modificationTime"])) for r in listing)
-    return rows
-
-
 def load_or_fit(spark: SparkSession, store: str, key: str, train_fn) -> tuple[PipelineModel, str, bool]:
     """The stored model for ``key`` under ``store``, fitting and storing it when absent.
 
@@ -197,6 +187,6 @@ def best_setting(results: list[tuple[BoostSettings, float]]) -> BoostSettings:
 
 __all__ = [
     "BoostSettings", "PRESETS", "assemble", "best_setting", "cross_validate", "draw_settings", "errors",
-    "feature_importance", "fit", "input_signature", "load_or_fit", "predict", "replace", "search_space",
+    "feature_importance", "fit", "load_or_fit", "predict", "replace", "search_space",
     "settings_key", "time_blocks", "time_split",
 ]

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.operators import curate, features, panel
 from hourcast.session import new_run_folder
-from hourcast.sources import read_table, register_view, write_and_reload
+from hourcast.sources import read_table, register_view, table_path, write_and_reload
+from hourcast.sources.layer_store import reuse_or_build
 from hourcast.sources.seeds import parse_holidays, zone_dimension
 
 # ---------------------------------------------------------------- builders
@@ -33,16 +34,20 @@ def holidays_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stored_panel(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
-    """Build the dense hourly panel and store it; returns the stored table.
+    """The dense hourly panel for the current trip files, built once and stored.
 
-    The hourly counts are stored first, so the raw trips are scanned once for
-    both the hour range and the fill.
+    The panel depends only on ``trip_records``; it is kept under a key of
+    those files (see ``layer_store``), so every job reads one stored build
+    until the files change. Within a build the hourly counts are stored
+    first, so the raw trips are scanned once for both the hour range and the
+    fill. ``folder`` is accepted for callers that group their outputs.
     """
-    folder = folder or new_run_folder(spark, "hourly_panel")
-    counts = write_and_reload(spark, panel.hourly_counts(cleaned_trips_plan(spark, source_dir)),
-                              f"{folder}/hourly_counts")
-    fact = panel.fact_from_counts(counts.withColumnRenamed("pickup_hour", "pickup_datetime"))
-    return write_and_reload(spark, fact, f"{folder}/fact_trip_hourly")
+    def build(scratch: str) -> DataFrame:
+        counts = write_and_reload(spark, panel.hourly_counts(cleaned_trips_plan(spark, source_dir)),
+                                  f"{scratch}/hourly_counts")
+        return panel.fact_from_counts(counts.withColumnRenamed("pickup_hour", "pickup_datetime"))
+
+    return reuse_or_build(spark, "fact_trip_hourly", [table_path(source_dir, "trip_records")], build)
 
 
 # ---------------------------------------------------------------- jobs
@@ -87,11 +92,15 @@ def fact_trip_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Feature table: calendar, holiday, true lags and trailing rolling statistics."""
-    folder = new_run_folder(spark, "hourly_features")
-    fact = stored_panel(spark, source_dir, folder)
-    table = features.hourly_features(fact, holidays_plan(spark, source_dir))
-    return write_and_reload(spark, table, f"{folder}/hourly_features")
+    """Feature table: calendar, holiday, true lags and trailing rolling statistics.
+
+    Stored once per version of the trip files and the holiday seed.
+    """
+    def build(_scratch: str) -> DataFrame:
+        return features.hourly_features(stored_panel(spark, source_dir), holidays_plan(spark, source_dir))
+
+    inputs = [table_path(source_dir, "trip_records"), table_path(source_dir, "holiday_seed")]
+    return reuse_or_build(spark, "hourly_features", inputs, build)
 
 
 def training_view(spark: SparkSession, source_dir: str) -> DataFrame:

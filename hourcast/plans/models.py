@@ -18,6 +18,7 @@ from hourcast.operators.features import training_view as training_rows
 from hourcast.plans.layers import holidays_plan, hourly_features, stored_panel
 from hourcast.session import new_run_folder, shared_folder
 from hourcast.sources import read_table, table_path, write_and_reload
+from hourcast.sources.layer_store import file_signature
 
 # Train on hours before this instant, hold out the rest.
 TRAIN_CUTOFF = "2024-06-01T00:00:00"
@@ -38,8 +39,8 @@ def _training(spark: SparkSession, source_dir: str) -> DataFrame:
 def stored_model(spark: SparkSession, source_dir: str, settings: model.BoostSettings, cutoff: str,
                  rows: DataFrame | None = None):
     """The model fitted on training rows before ``cutoff``, fitted and stored on first use."""
-    signature = model.input_signature(spark, [table_path(source_dir, "trip_records"),
-                                              table_path(source_dir, "holiday_seed")])
+    signature = file_signature(spark, [table_path(source_dir, "trip_records"),
+                                       table_path(source_dir, "holiday_seed")])
     key = model.settings_key(settings, {"inputs": signature, "train_before": cutoff})
     rows = rows if rows is not None else _training(spark, source_dir)
     train, _ = model.time_split(rows, cutoff)

@@ -14,7 +14,7 @@ import itertools
 import json
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -187,6 +187,6 @@ def best_setting(results: list[tuple[BoostSettings, float]]) -> BoostSettings:
 
 __all__ = [
     "BoostSettings", "PRESETS", "assemble", "best_setting", "cross_validate", "draw_settings", "errors",
-    "feature_importance", "fit", "load_or_fit", "predict", "replace", "search_space",
+    "feature_importance", "fit", "load_or_fit", "predict", "search_space",
     "settings_key", "time_blocks", "time_split",
 ]

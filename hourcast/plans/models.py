@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.operators import forecast, model, serving, series
+from hourcast.operators import forecast, model, serving
 from hourcast.operators.features import training_view as training_rows
 from hourcast.plans.layers import holidays_plan, hourly_features, stored_panel
 from hourcast.session import new_run_folder, shared_folder
@@ -166,5 +166,5 @@ def backtest_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 __all__ = [
     "backtest_forecast", "compare_models", "feature_importance", "holdout_predictions", "publish_forecast",
-    "recursive_forecast", "series", "train_demand_model", "tune_model_search", "zone_holdout_errors",
+    "recursive_forecast", "train_demand_model", "tune_model_search", "zone_holdout_errors",
 ]

@@ -7,7 +7,7 @@ import pytest
 from hourcast.plans import exports, reference_sql
 from hourcast.session import local_path, new_run_folder
 from hourcast.sources.csv_io import bad_csv_lines, read_series_csv
-from oracle import assert_same, duck
+from sqlcompare import assert_same, duck
 
 
 @pytest.mark.parametrize("name", ["export_hourly_csv", "read_hourly_csv", "export_trips_csv"])

@@ -3,7 +3,7 @@
 import pytest
 
 from hourcast.plans import forecasting, payloads, reference_sql
-from oracle import assert_same, duck
+from sqlcompare import assert_same, duck
 
 CASES = [
     ("forecast_seed_state", forecasting.forecast_seed_state, reference_sql.FORECAST_SEED_STATE_SQL),

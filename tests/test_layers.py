@@ -3,7 +3,7 @@
 import pytest
 
 from hourcast.plans import layers, reference_sql
-from oracle import assert_same, duck
+from sqlcompare import assert_same, duck
 
 CASES = [
     ("flatten_trips", layers.flatten_trips, reference_sql.FLATTEN_TRIPS_SQL),

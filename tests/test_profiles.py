@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast.plans import profiles, reference_sql
-from oracle import assert_same, duck
+from sqlcompare import assert_same, duck
 
 CASES = [
     ("validity_counts", profiles.validity_counts, reference_sql.VALIDITY_COUNTS_SQL),

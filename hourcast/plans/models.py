@@ -2,7 +2,7 @@
 
 Training rows come from the feature table. The production model is stored
 under a key made from the input files (path, size, modification time), the
-settings and the cutoff, so every job that needs "the current model" reuses
+settings, the cutoff and the library's source, so every job that needs "the current model" reuses
 one fit instead of refitting, and a change to the inputs yields a new model.
 """
 
@@ -18,7 +18,7 @@ from hourcast.operators.features import training_view as training_rows
 from hourcast.plans.layers import holidays_plan, hourly_features, stored_panel
 from hourcast.session import new_run_folder, shared_folder
 from hourcast.sources import read_table, table_path, write_and_reload
-from hourcast.sources.layer_store import file_signature
+from hourcast.sources.layer_store import code_digest, file_signature
 
 # Train on hours before this instant, hold out the rest.
 TRAIN_CUTOFF = "2024-06-01T00:00:00"
@@ -41,7 +41,7 @@ def stored_model(spark: SparkSession, source_dir: str, settings: model.BoostSett
     """The model fitted on training rows before ``cutoff``, fitted and stored on first use."""
     signature = file_signature(spark, [table_path(source_dir, "trip_records"),
                                        table_path(source_dir, "holiday_seed")])
-    key = model.settings_key(settings, {"inputs": signature, "train_before": cutoff})
+    key = model.settings_key(settings, {"inputs": signature, "train_before": cutoff, "code": code_digest()})
     rows = rows if rows is not None else _training(spark, source_dir)
     train, _ = model.time_split(rows, cutoff)
     fitted, path, _ = model.load_or_fit(spark, model_store(spark), key, lambda: model.fit(train, settings))

@@ -3,7 +3,7 @@
 A layer such as the hourly panel depends only on its input files, so it is
 built once per version of those files and read by every job that needs it.
 The key is a hash of the input files' paths, sizes and modification times
-(listed without reading contents). Each build writes into its own run folder
+(listed without reading contents) and of the library's own source. Each build writes into its own run folder
 and then a one-row ``commit`` marker; readers take a committed run only, so a
 build lost half-way is never read, and nothing is overwritten or deleted.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,28 @@ def file_signature(spark: SparkSession, paths: list[str]) -> list:
     return rows
 
 
+_CODE_DIGEST: list[str] = []
+
+
+def code_digest() -> str:
+    """Hash of the library's source, so a stored layer is never reused by changed code."""
+    if not _CODE_DIGEST:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        h = hashlib.sha256()
+        for base, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    path = os.path.join(base, name)
+                    h.update(os.path.relpath(path, root).encode())
+                    with open(path, "rb") as fh:
+                        h.update(fh.read())
+        _CODE_DIGEST.append(h.hexdigest()[:16])
+    return _CODE_DIGEST[0]
+
+
 def _key(name: str, signature: list, extra: dict | None) -> str:
-    blob = json.dumps({"layer": name, "inputs": signature, **(extra or {})}, sort_keys=True, default=str)
+    blob = json.dumps({"layer": name, "inputs": signature, "code": code_digest(), **(extra or {})},
+                      sort_keys=True, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()[:24]
 
 

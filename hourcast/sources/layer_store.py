@@ -3,9 +3,10 @@
 A layer such as the hourly panel depends only on its input files, so it is
 built once per version of those files and read by every job that needs it.
 The key is a hash of the input files' paths, sizes and modification times
-(listed without reading contents) and of the library's own source. Each build writes into its own run folder
-and then a one-row ``commit`` marker; readers take a committed run only, so a
-build lost half-way is never read, and nothing is overwritten or deleted.
+(listed without reading contents) and of the library's own source. Each
+build writes into its own run folder and then a one-row ``commit`` marker;
+readers take a committed run only, so a build lost half-way is never read,
+and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations

@@ -52,15 +52,24 @@ def dedupe_lineage(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(LINEAGE_KEY)
 
 
-def file_attributes(raw: DataFrame) -> DataFrame:
-    """Year and first day of the month named in each distinct file name.
+# Files of one source listed at most once per job; beyond this the file-name
+# rules are evaluated on each row instead of by lookup.
+FILE_LOOKUP_MAX = 200_000
+
+
+def file_attributes(raw: DataFrame) -> DataFrame | None:
+    """Year and first day of the month named in each distinct file name, or None.
 
     File names are few next to rows, so the name parsing runs once per file
-    and is attached to the rows by a size-checked broadcast join instead of
-    being evaluated on every row.
+    and is attached to the rows by a broadcast join instead of being
+    evaluated on every row. The distinct names are read in one pass and only
+    used when there are at most ``FILE_LOOKUP_MAX`` of them.
     """
-    names = raw.select("file_name").distinct()
-    return bounded_broadcast(names.select(
+    names = raw.select("file_name").distinct().limit(FILE_LOOKUP_MAX + 1).collect()
+    if len(names) > FILE_LOOKUP_MAX:
+        return None
+    listed = raw.sparkSession.createDataFrame([(r[0],) for r in names], "file_name string")
+    return F.broadcast(listed.select(
         "file_name", file_year(F.col("file_name")).alias("_file_year"),
         file_month(F.col("file_name")).alias("_file_month")))
 
@@ -76,8 +85,9 @@ def typed_trips(raw: DataFrame, keep: tuple[str, ...] = (), per_file_lookup: boo
     file-name rules; with ``per_file_lookup`` off (streams) they are parsed
     on each row.
     """
-    if per_file_lookup:
-        raw = raw.join(file_attributes(raw), "file_name", "left")
+    attrs = file_attributes(raw) if per_file_lookup else None
+    if attrs is not None:
+        raw = raw.join(attrs, "file_name", "left")
     else:
         raw = raw.select("*", file_year(F.col("file_name")).alias("_file_year"),
                          file_month(F.col("file_name")).alias("_file_month"))

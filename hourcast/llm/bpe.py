@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ _KINDS[33:127] = _MARK
 _KINDS[48:58] = _DIGIT
 _KINDS[[*range(65, 91), *range(97, 123)]] = _LETTER
 _KINDS[195:225] = _KINDS[228:245] = _WIDE
-REMEMBERED = 4_000_000
+REMEMBERED = 2_000_000
 BLOCK = 1 << 22
 TOGETHER = 8192
 _NEVER = np.iinfo(np.int64).max
@@ -196,8 +196,15 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(tokenizer_json: str) -> tuple[ByteBpe, Memo]:
+    """One vocabulary and memory for each Python worker, so that later tasks start with known pieces."""
+    vocabulary = ByteBpe(tokenizer_json)
+    return vocabulary, vocabulary.memo()
+
+
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
-    memo = ByteBpe(tokenizer_json).memo()
+    memo = _vocabulary(tokenizer_json)[1]
     for batch in batches:
         for part in symbols.pieces(batch, "text", BLOCK):
             ids, offsets = memo.encode(part.column("text"))
@@ -205,7 +212,7 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[
 
 
 def _decode(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
-    vocabulary = ByteBpe(tokenizer_json)
+    vocabulary = _vocabulary(tokenizer_json)[0]
     for batch in batches:
         column = batch.column("ids")
         texts = pa.array([vocabulary.decode(column[i].values.to_numpy()) if column[i].is_valid else None

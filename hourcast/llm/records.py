@@ -12,7 +12,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hourcast.llm import symbols
-from hourcast.llm.bpe import BLOCK, Memo
+from hourcast.llm.bpe import BLOCK, TOGETHER, Memo
 from hourcast.llm.work import map_batches, stored
 from hourcast.session import new_run_folder
 
@@ -51,18 +51,24 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
-def _tokens(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int, width: int
-            ) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """Ids of the documents and their token ids with the end token, as bytes."""
+@lru_cache(maxsize=1)
+def _memo(tokenizer_json: str) -> Memo:
+    """One tokenizer and memory for each Python worker, so that later tasks start with known pieces."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    kind = f"<u{width}"
 
     def encode_new(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [np.array(encoded.ids, "<u4").tobytes() for lo in range(0, len(pieces), TOGETHER)
+                for encoded in tokenizer.encode_batch_fast(pieces[lo:lo + TOGETHER], add_special_tokens=False)]
+
+    return Memo(encode_new, {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
 
-    memo = Memo(encode_new, {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
+
+def _tokens(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int, width: int
+            ) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Ids of the documents and their token ids with the end token, as bytes."""
+    memo = _memo(tokenizer_json)
     end = np.array([end_id], f"<u{width}").tobytes()
     for batch in batches:
         for part in symbols.pieces(batch, "text", BLOCK):

@@ -37,9 +37,12 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
     def split(keys: list[np.ndarray]) -> None:
         """Order the open suffixes by group and keys, name those that are alone and regroup the rest."""
         nonlocal order, group, named
-        by = np.lexsort((*keys[::-1], group))
-        new = np.ones(len(by), bool)
-        new[1:] = np.any([k[by][1:] != k[by][:-1] for k in (group, *keys)], axis=0)
+        by = np.lexsort((*keys[::-1], group)) if named or group.any() else np.argsort(keys[0])
+        new = np.zeros(len(by), bool)
+        new[:1] = True
+        for key in (group, *keys):
+            key = key[by]
+            new[1:] |= key[1:] != key[:-1]
         order, group = order[by], np.cumsum(new) - 1
         alone = np.bincount(group, minlength=1)[group] == 1
         label[order[alone]] = named + np.arange(alone.sum())
@@ -56,14 +59,15 @@ def equal_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
         open_rows = np.arange(len(order))
         for depth in range(0, length, 8):
             a, b = eight[spine[open_rows] + depth].astype(np.uint64), eight[starts[order[open_rows]] + depth].astype(np.uint64)
-            off = np.flatnonzero(a != b)
+            same = a == b
+            off = np.flatnonzero(~same)
             if len(off):
                 bits = (a[off] ^ b[off]).astype(">u8").view(np.uint8).reshape(-1, 8)
                 at = depth + (bits != 0).argmax(1)
                 rows = open_rows[off]
                 agreed[rows] = np.minimum(at, length)
                 differs[rows] = np.where(at < length, padded[starts[order[rows]] + np.minimum(at, length)], 0)
-                open_rows = np.delete(open_rows, off)
+                open_rows = open_rows[same]
         same = agreed == length
         _, names = np.unique(group[same], return_inverse=True)
         label[order[same]] = named + names

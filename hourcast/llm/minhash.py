@@ -18,7 +18,7 @@ COORDINATES = 48
 # Two sets of similarity 0.8 agree in 38.4 of 48 coordinates on average, with a deviation
 # of 2.8; fewer than 26 agreements happen once in 100,000 such pairs.
 MATCHES = 26
-LEADERS = 3
+LEADERS = 2
 _SIGNATURE = "doc_id long, text_key long, node long, n_shingles long, signature array<int>"
 _SETS = "doc_id long, node long, signature array<int>, shingles array<long>"
 
@@ -86,11 +86,14 @@ def _postings(nodes: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs ``(a, b)`` whose signatures agree often enough and whose full sets are similar."""
-    left = sets.select(F.col("node").alias("a"), F.col("signature").alias("sa"), F.col("shingles").alias("xa"))
-    right = sets.select(F.col("node").alias("b"), F.col("signature").alias("sb"), F.col("shingles").alias("xb"))
+    def side(column: str, node: str, name: str) -> DataFrame:
+        return sets.select(F.col("node").alias(node), F.col(column).alias(name))
+
     agreed = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda same: same))
+    alike = stored(pairs.join(side("signature", "a", "sa"), "a").join(side("signature", "b", "sb"), "b")
+                   .where(agreed >= MATCHES).select("a", "b").distinct(), "alike")
     common = F.size(F.array_intersect("xa", "xb"))
-    return pairs.join(left, "a").join(right, "b").where(agreed >= MATCHES).where(
+    return alike.join(side("shingles", "a", "xa"), "a").join(side("shingles", "b", "xb"), "b").where(
         common * 100 >= (F.size("xa") + F.size("xb") - common) * percent).select("a", "b")
 
 
@@ -117,11 +120,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
     postings = stored(_postings(nodes), "postings")
 
-    active = postings.select("node").distinct()
-    ids = rows.join(active, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    chosen = texts.join(ids.distinct(), texts["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
-    sets = stored(map_batches(chosen, partial(_signatures, words=words, with_sets=True), _SETS)
-                  .join(active, "node", "left_semi").dropDuplicates(["node"]).drop("doc_id"), "shingle_sets")
+    one = F.min(F.struct("doc_id", "text_key")).alias("one")
+    chosen = rows.join(postings.select("node").distinct(), "node", "left_semi").groupBy("node").agg(one).select(
+        F.col("one.doc_id").alias("chosen_id"), F.col("one.text_key").alias("chosen_key"))
+    same = (F.col("text_key") == F.col("chosen_key")) & F.col("doc_id").eqNullSafe(F.col("chosen_id"))
+    texts = keyed.join(chosen, same, "left_semi").select("doc_id", "text")
+    sets = stored(map_batches(texts, partial(_signatures, words=words, with_sets=True), _SETS).drop("doc_id"), "shingle_sets")
 
     leaders = postings.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("b"))
     met = postings.join(leaders, "key").where("node <> b").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n"))

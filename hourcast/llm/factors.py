@@ -93,6 +93,6 @@ def without_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     judged on the input. Returns one row per row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``
     (remaining words joined by single spaces). Null and blank texts have no words.
     """
-    alphabet = repeats.Alphabet(_word_codes, width, min(GRAM, width), False)
+    alphabet = repeats.Alphabet(_word_codes, width, min(GRAM, width), False, 4 * symbols.STEP)
     found = repeats.with_repeats(docs, alphabet, partial(_factors, width=width), keep_first=False)
     return map_batches(found, _cut, "doc_id long, n_words long, n_removed long, kept string")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hourcast.llm import symbols
 from hourcast.llm.work import map_batches
 
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 _SEGMENTS = "key long, doc_id long, row long, start long, windows int, content binary"
 SPANS = "row long, start long, end long"
 
@@ -35,6 +35,7 @@ class Alphabet:
     width: int
     gram: int
     as_bytes: bool
+    block: int = symbols.STEP
 
 
 def anchors(codes: np.ndarray, offsets: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -82,7 +83,7 @@ def _segments(batches: Iterator[pa.RecordBatch], alphabet: Alphabet, keep_first:
     """Segments under repeated anchors; of equal ones in a block only one, and spans for the others."""
     width = alphabet.width
     for batch in batches:
-        for part in symbols.pieces(batch, "text", 4 << 20):
+        for part in symbols.pieces(batch, "text", alphabet.block):
             codes, offsets = alphabet.codes(part.column("text"))
             text, first, windows, keys = anchors(codes, offsets, width, alphabet.gram)
             wanted = part.column("keys")

@@ -25,7 +25,7 @@ _KINDS[48:58] = _DIGIT
 _KINDS[[*range(65, 91), *range(97, 123)]] = _LETTER
 _KINDS[195:225] = _KINDS[228:245] = _WIDE
 REMEMBERED = 2_000_000
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 TOGETHER = 8192
 _NEVER = np.iinfo(np.int64).max
 

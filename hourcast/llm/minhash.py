@@ -69,19 +69,52 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int, with_sets: bool)
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
-    """Each node under its rarest shared coordinate values, as ``(node, key)``.
+    """Each node under its rarest shared coordinate values, as ``(node, key, weight)``.
 
     Values that no other node has cannot collide. A node with fewer than ``MATCHES`` shared
     values has no partner; of the others, two that agree in ``MATCHES`` values also agree in
-    one when both skip their ``MATCHES - 1`` most frequent values.
+    one when both skip their ``MATCHES - 1`` most frequent values. The weight tells how common a
+    node's values are; in a group of near copies it is highest for the text that the others resemble.
     """
     entries = nodes.select("node", F.posexplode("signature").alias("k", "value")).select(
         "node", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("value")).alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     own = entries.join(shared, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("own"))
     return own.where(F.size("own") >= MATCHES).select(
-        "node", F.explode(F.slice("own", F.lit(1), F.size("own") - (MATCHES - 1))).alias("entry")
-    ).select("node", "entry.key")
+        "node", F.aggregate("own.n", F.lit(0).cast("long"), lambda total, n: total + n).alias("weight"),
+        F.explode(F.slice("own", F.lit(1), F.size("own") - (MATCHES - 1))).alias("entry")
+    ).select("node", "entry.key", "weight")
+
+
+def _open_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that can still be similar enough.
+
+    With each set's shingles in one order, rarest first, two sets with at least ``c`` common ones
+    share one among the first ``size - c + 1`` of both. Variants of one text that are too far from it
+    differ in that many rare shingles, so they do not meet its whole group again. Each shingle also
+    flips one of 256 bits of its set; two sets differ in at least as many shingles as in bits.
+    """
+    bits = [f"b{i}" for i in range(4)]
+    flips = [F.bit_xor(F.expr(f"if(shiftright(shingle, 6) & 3 = {i}, shiftleft(1L, cast(shingle & 63 as int)), 0L)")).alias(b)
+             for i, b in enumerate(bits)]
+    entries = nodes.join(sets, "node").select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = entries.join(shared, "shingle", "left").groupBy("node").agg(
+        F.first("component").alias("component"), F.first("size").alias("size"), *flips,
+        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked"))
+    least = F.ceil(F.col("size") * percent / 100).cast("int")
+    first = stored(ranked.select("node", "component", "size", *bits, F.posexplode(F.slice("ranked", F.lit(1), F.col("size") - least + 1)).alias("at", "entry"))
+                   .where("entry.n > 1").select("node", "component", "size", *bits, "at", "entry.shingle"), "first_shingles")
+    mixed = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    first = stored(first.join(mixed.select("shingle"), "shingle"), "open_shingles")
+    other = first.select("shingle", F.col("node").alias("b"), F.col("component").alias("other"), *[
+        F.col(c).alias(f"other_{c}") for c in ("size", "at", *bits)])
+    flipped = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"other_{b}"))) for b in bits)
+    common = F.ceil((F.col("size") + F.col("other_size")) * percent / (100 + percent))
+    return first.withColumnRenamed("node", "a").join(other, "shingle").where(
+        (F.col("component") < F.col("other")) & (F.col("at") <= F.col("size") - common)
+        & (F.col("other_at") <= F.col("other_size") - common)
+        & (flipped <= F.col("size") + F.col("other_size") - 2 * common)).select("a", "b").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -90,10 +123,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return sets.select(F.col("node").alias(node), F.col(column).alias(name))
 
     agreed = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda same: same))
-    alike = stored(pairs.join(side("signature", "a", "sa"), "a").join(side("signature", "b", "sb"), "b")
+    alike = stored(pairs.join(side("signature", "b", "sb"), "b").join(side("signature", "a", "sa"), "a")
                    .where(agreed >= MATCHES).select("a", "b").distinct(), "alike")
     common = F.size(F.array_intersect("xa", "xb"))
-    return alike.join(side("shingles", "a", "xa"), "a").join(side("shingles", "b", "xb"), "b").where(
+    return alike.join(side("shingles", "b", "xb"), "b").join(side("shingles", "a", "xa"), "a").where(
         common * 100 >= (F.size("xa") + F.size("xb") - common) * percent).select("a", "b")
 
 
@@ -109,8 +142,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Equal sets are one node from the start. Nodes are posted under their signature
     coordinates and tested against the leaders of the posting lists they share with them most
-    often. Within the lists, only pairs that are still in different groups are then compared,
-    so a group of near copies costs a few tests for each member, not one for each pair.
+    often. Only nodes that still share a list with another group are then compared, and of those
+    only pairs with a rare shingle in common, so a group of near copies costs a few tests for each
+    member, not one for each pair.
     Every link is confirmed on the full sets.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -127,7 +161,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = keyed.join(chosen, same, "left_semi").select("doc_id", "text")
     sets = stored(map_batches(texts, partial(_signatures, words=words, with_sets=True), _SETS).drop("doc_id"), "shingle_sets")
 
-    leaders = postings.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("b"))
+    leaders = postings.groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("b"))
     met = postings.join(leaders, "key").where("node <> b").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n"))
     best = met.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), False), 1, LEADERS).alias("best"))
     links = stored(_confirmed(best.select("a", F.explode("best.b").alias("b")), sets, percent), "links")
@@ -135,10 +169,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     grouped = postings.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_lists = stored(grouped.join(mixed.select("key"), "key"), "open_lists")
-    other = open_lists.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    rest = open_lists.withColumnRenamed("node", "a").join(other, "key").where("component < other").select("a", "b").distinct()
-    late = stored(_confirmed(rest, sets, percent), "links")
+    open_nodes = stored(grouped.join(mixed.select("key"), "key").select("node", "component").distinct(), "open_nodes")
+    late = stored(_confirmed(_open_pairs(open_nodes, sets, percent), sets, percent), "links")
     if late.limit(1).count():
         groups = stored(connected_components(links.unionByName(late)), "groups")
 

@@ -19,6 +19,8 @@ COORDINATES = 48
 # of 2.8; fewer than 26 agreements happen once in 100,000 such pairs.
 MATCHES = 26
 LEADERS = 2
+# Pairs of two groups that are compared before all others; the hash remainder has either sign.
+TRIALS = 4
 _SIGNATURE = "doc_id long, text_key long, node long, n_shingles long, signature array<int>"
 _SETS = "doc_id long, node long, signature array<int>, shingles array<long>"
 
@@ -117,19 +119,54 @@ def _open_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         & (flipped <= F.col("size") + F.col("other_size") - 2 * common)).select("a", "b").distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs ``(a, b)`` whose signatures agree often enough and whose full sets are similar."""
-    def side(column: str, node: str, name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(node), F.col(column).alias(name))
+def _side(sets: DataFrame, column: str, node: str, name: str) -> DataFrame:
+    return sets.select(F.col("node").alias(node), F.col(column).alias(name))
 
+
+def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those pairs ``(a, b)`` whose signatures agree often enough, with the number of agreements."""
     agreed = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda same: same))
-    alike = stored(pairs.join(side("signature", "b", "sb"), "b").join(side("signature", "a", "sa"), "a")
-                   .where(agreed >= MATCHES).select("a", "b").distinct(), "alike")
+    return stored(pairs.join(_side(sets, "signature", "b", "sb"), "b").join(_side(sets, "signature", "a", "sa"), "a")
+                  .select("a", "b", agreed.alias("agreed")).where(F.col("agreed") >= MATCHES).distinct(), "alike")
+
+
+def _confirmed(alike: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs ``(a, b)`` whose full sets are similar."""
     common = F.size(F.array_intersect("xa", "xb"))
-    return alike.join(side("shingles", "b", "xb"), "b").join(side("shingles", "a", "xa"), "a").where(
+    return alike.select("a", "b").join(_side(sets, "shingles", "b", "xb"), "b").join(_side(sets, "shingles", "a", "xa"), "a").where(
         common * 100 >= (F.size("xa") + F.size("xb") - common) * percent).select("a", "b")
 
 
+def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of ``pairs`` that join different groups, with both groups as ``ga`` and ``gb``."""
+    named = pairs.select("a", "b", "agreed")
+    for node, group in (("a", "ga"), ("b", "gb")):
+        named = named.join(groups.select(F.col("node").alias(node), F.col("component").alias(group)), node, "left").withColumn(
+            group, F.coalesce(group, node))
+    return named.where("ga <> gb")
+
+
+def _joined_groups(links: DataFrame, groups: DataFrame, alike: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``groups`` of ``links`` after every pair in ``alike`` that can still join two of them was compared.
+
+    One link is enough to join two groups, so the likeliest pairs of each two groups are compared first;
+    the others follow only where these brought no link.
+    """
+    open_pairs = stored(_between(alike, groups), "open_pairs")
+    low, high = F.least("ga", "gb").alias("low"), F.greatest("ga", "gb").alias("high")
+    likely = open_pairs.groupBy(low, high, (F.xxhash64("a", "b") % TRIALS).alias("trial")).agg(
+        F.max_by(F.struct("a", "b"), F.struct("agreed", "a", "b")).alias("pair")).select("pair.*")
+    likely = stored(likely, "likely_pairs")
+    for step in (likely, None):
+        if step is None:
+            step = _between(open_pairs.join(likely, ["a", "b"], "left_anti"), groups)
+        found = stored(_confirmed(step, sets, percent), "links")
+        if found.limit(1).count():
+            links = links.unionByName(found)
+            groups = stored(connected_components(links), "groups")
+    return groups
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -164,15 +201,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     leaders = postings.groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("b"))
     met = postings.join(leaders, "key").where("node <> b").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n"))
     best = met.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), False), 1, LEADERS).alias("best"))
-    links = stored(_confirmed(best.select("a", F.explode("best.b").alias("b")), sets, percent), "links")
+    links = stored(_confirmed(_alike(best.select("a", F.explode("best.b").alias("b")), sets), sets, percent), "links")
     groups = stored(connected_components(links), "groups")
 
     grouped = postings.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_nodes = stored(grouped.join(mixed.select("key"), "key").select("node", "component").distinct(), "open_nodes")
-    late = stored(_confirmed(_open_pairs(open_nodes, sets, percent), sets, percent), "links")
-    if late.limit(1).count():
-        groups = stored(connected_components(links.unionByName(late)), "groups")
+    groups = _joined_groups(links, groups, _alike(_open_pairs(open_nodes, sets, percent), sets), sets, percent)
 
     named = nodes.select("node", "first_id").join(groups, "node")
     named = named.join(named.groupBy("component").agg(F.min("first_id").alias("group_id")), "component").select("node", "group_id")

@@ -88,6 +88,19 @@ def _postings(nodes: DataFrame) -> DataFrame:
     ).select("node", "entry.key", "weight")
 
 
+def _near_others(open_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those open nodes that agree with other components in enough bands of two signature coordinates.
+
+    ``MATCHES`` agreements fill at least ``MATCHES - COORDINATES / 2`` of the bands, while unlike texts with a
+    few common phrases rarely agree in both values of one.
+    """
+    bands = F.array(*[F.xxhash64(F.lit(k), F.col("signature")[k], F.col("signature")[k + 1]) for k in range(0, COORDINATES, 2)])
+    entries = open_nodes.join(nodes.select("node", "signature"), "node").select("node", "component", F.explode(bands).alias("band"))
+    mixed = entries.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return entries.join(mixed.select("band"), "band").groupBy("node", "component").agg(F.count("*").alias("n")).where(
+        F.col("n") >= MATCHES - COORDINATES // 2).select("node", "component")
+
+
 def _open_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of different components that can still be similar enough.
 
@@ -207,6 +220,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     grouped = postings.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_nodes = stored(grouped.join(mixed.select("key"), "key").select("node", "component").distinct(), "open_nodes")
+    open_nodes = stored(_near_others(open_nodes, nodes), "open_nodes")
     groups = _joined_groups(links, groups, _alike(_open_pairs(open_nodes, sets, percent), sets), sets, percent)
 
     named = nodes.select("node", "first_id").join(groups, "node")

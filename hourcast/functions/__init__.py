@@ -14,7 +14,6 @@ from hourcast.functions.columns import (
     flag_from_text,
     hour_bucket,
     parse_slash_date,
-    strip_scheme,
 )
 
 __all__ = [
@@ -27,5 +26,4 @@ __all__ = [
     "flag_from_text",
     "hour_bucket",
     "parse_slash_date",
-    "strip_scheme",
 ]

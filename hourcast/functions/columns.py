@@ -36,10 +36,6 @@ def flag_from_text(c) -> Column:
     return F.when(v == "Y", F.lit(True)).when(v == "N", F.lit(False))
 
 
-def strip_scheme(c) -> Column:
-    return F.regexp_replace(_col(c), r"^file:(//)?", "")
-
-
 def _base_name(c) -> Column:
     return F.regexp_extract(_col(c), r"([^/]*)$", 1)
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import as_code, as_money, file_month, file_year, flag_from_text, hour_bucket
-from hourcast.operators.joins import bounded_broadcast
 from hourcast.sources.tables import LINEAGE_KEY, TRIP_SOURCE_FIELDS
 
 MONEY_FIELDS = [
@@ -38,11 +37,6 @@ CURATED_COLUMNS = [
     "congestion_surcharge", "airport_fee", "load_timestamp", "update_timestamp",
 ]
 
-CLEANED_COLUMNS = [
-    "file_name", "file_row_number", "zone_id", "pickup_hour", "trip_distance",
-    "fare_amount", "total_amount", "load_timestamp", "update_timestamp",
-]
-
 # Rejection reasons in the order they are tested.
 REJECT_RULES = ["file_month", "pickup_year", "distance", "passengers", "total"]
 
@@ -52,51 +46,22 @@ def dedupe_lineage(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(LINEAGE_KEY)
 
 
-# Files of one source listed at most once per job; beyond this the file-name
-# rules are evaluated on each row instead of by lookup.
-FILE_LOOKUP_MAX = 200_000
-
-
-def file_attributes(raw: DataFrame) -> DataFrame | None:
-    """Year and first day of the month named in each distinct file name, or None.
-
-    File names are few next to rows, so the name parsing runs once per file
-    and is attached to the rows by a broadcast join instead of being
-    evaluated on every row. The distinct names are read in one pass and only
-    used when there are at most ``FILE_LOOKUP_MAX`` of them.
-    """
-    names = raw.select("file_name").distinct().limit(FILE_LOOKUP_MAX + 1).collect()
-    if len(names) > FILE_LOOKUP_MAX:
-        return None
-    listed = raw.sparkSession.createDataFrame([(r[0],) for r in names], "file_name string")
-    return F.broadcast(listed.select(
-        "file_name", file_year(F.col("file_name")).alias("_file_year"),
-        file_month(F.col("file_name")).alias("_file_month")))
-
-
-def typed_trips(raw: DataFrame, keep: tuple[str, ...] = (), per_file_lookup: bool = True) -> DataFrame:
+def typed_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed and renamed source fields with lineage, before any filter.
 
     ``raw`` carries the source fields under their delivered names; numbers
     may be doubles, decimals or numeric text. Amounts and distance become
     decimal(20,2) rounded half away from zero, codes become bigint, the
     store-and-forward flag becomes boolean. Columns named in ``keep`` are
-    passed through unchanged. ``_file_year`` and ``_file_month`` carry the
-    file-name rules; with ``per_file_lookup`` off (streams) they are parsed
-    on each row.
+    passed through unchanged. ``_file_year`` and ``_file_month`` carry what the
+    file name says. Texts that are no timestamp give NULL.
     """
-    attrs = file_attributes(raw) if per_file_lookup else None
-    if attrs is not None:
-        raw = raw.join(attrs, "file_name", "left")
-    else:
-        raw = raw.select("*", file_year(F.col("file_name")).alias("_file_year"),
-                         file_month(F.col("file_name")).alias("_file_month"))
     cols = [
         F.col("file_name"),
         F.col("file_row_number").cast("bigint").alias("file_row_number"),
         as_code("VendorID").alias("vendor_id"),
-        F.col("tpep_pickup_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
-        F.col("tpep_dropoff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
+        F.col("tpep_pickup_datetime").try_cast("timestamp_ntz").alias("pickup_datetime"),
+        F.col("tpep_dropoff_datetime").try_cast("timestamp_ntz").alias("dropoff_datetime"),
         as_code("passenger_count").alias("passenger_count"),
         as_money("trip_distance").alias("trip_distance"),
         as_code("RatecodeID").alias("rate_code_id"),
@@ -107,7 +72,7 @@ def typed_trips(raw: DataFrame, keep: tuple[str, ...] = (), per_file_lookup: boo
     ]
     cols += [as_money(src).alias(dst) for src, dst in MONEY_FIELDS]
     cols += [F.col("load_timestamp").cast("timestamp_ntz").alias("load_timestamp")]
-    cols += [F.col(c) for c in keep] + [F.col("_file_year"), F.col("_file_month")]
+    cols += [F.col(c) for c in keep] + [file_year("file_name").alias("_file_year"), file_month("file_name").alias("_file_month")]
     return raw.select(*cols)
 
 
@@ -190,10 +155,10 @@ def validity_counts(records: DataFrame) -> DataFrame:
 def null_field_probe(records: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Per source field: distinct rows and rows where the field is NULL, in one scan."""
     fields = fields or [f.name for f in TRIP_SOURCE_FIELDS.fields]
-    distinct_rows = dedupe_lineage(records.select(*LINEAGE_KEY, *fields))
+    distinct_rows = dedupe_lineage(records.select(*LINEAGE_KEY, *[F.col(f).isNull().alias(f) for f in fields]))
     wide = distinct_rows.agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(f).isNull()).alias(f"n{i}") for i, f in enumerate(fields)],
+        *[F.count_if(f).alias(f"n{i}") for i, f in enumerate(fields)],
     )
     stacked = wide.select(
         "rows",
@@ -238,7 +203,7 @@ def file_quality_report(records: DataFrame) -> DataFrame:
 
 def holiday_trips(curated: DataFrame, holidays: DataFrame) -> DataFrame:
     """Valid trips picked up on a holiday date, with the holiday name."""
-    dim = bounded_broadcast(holidays.select("holiday_date", "holiday_name"))
+    dim = holidays.select("holiday_date", "holiday_name")
     return (curated.select("file_name", "file_row_number", "pickup_datetime",
                            F.col("pickup_location_id").alias("zone_id"),
                            F.to_date("pickup_datetime").alias("holiday_date"))

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions import calendar_parts
-from hourcast.operators.joins import bounded_broadcast
+
+# Number that rows without a pickup zone carry as their zone feature.
+NO_ZONE = -1
 
 FEATURES = [
     "zone_id", "hour", "dayofweek", "dayofmonth", "month", "quarter", "year", "dayofyear",
@@ -38,7 +40,7 @@ def flag_holidays(df: DataFrame, holidays: DataFrame, ts: str = "pickup_datetime
     twice never multiplies rows.
     """
     per_date = holidays.groupBy("holiday_date").agg(F.min("holiday_name").alias("_holiday_name"))
-    dim = bounded_broadcast(per_date.select(F.col("holiday_date").alias("_hdate"), "_holiday_name"))
+    dim = per_date.select(F.col("holiday_date").alias("_hdate"), "_holiday_name")
     joined = df.join(dim, F.to_date(F.col(ts)) == F.col("_hdate"), "left")
     out = joined.withColumn("is_holiday", F.when(F.col("_hdate").isNotNull(), 1).otherwise(0).cast("int"))
     if with_name:

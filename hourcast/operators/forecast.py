@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions import calendar_parts
-from hourcast.operators.features import FEATURES, flag_holidays
+from hourcast.operators.features import FEATURES, NO_ZONE, flag_holidays
 from hourcast.operators.panel import ntz_literal
 from hourcast.operators.series import HORIZON, tail_state
 from hourcast.session import ship_package
@@ -139,7 +139,7 @@ def recursive_forecast(spark: SparkSession, fact: DataFrame, holidays: DataFrame
     if last is None:
         last = fact.agg(F.max("pickup_datetime")).first()[0]
     history = fact.where(F.col("pickup_datetime") <= ntz_literal(last))
-    state = tail_state(history, HORIZON).where(F.col("zone_id").isNotNull())
+    state = tail_state(history, HORIZON)
     cal = future_calendar(spark, last, holidays, horizon)
     cal_matrix = cal[CALENDAR].to_numpy(dtype="float64")
     cal_times = cal["pickup_datetime"].to_numpy()
@@ -172,7 +172,10 @@ def recursive_forecast(spark: SparkSession, fact: DataFrame, holidays: DataFrame
     schema = ("zone_id long, pickup_datetime timestamp_ntz, hour int, dayofweek int, dayofmonth int, month int, "
               "quarter int, year int, dayofyear int, is_holiday int, lag_1 double, lag_24 double, lag_168 double, "
               "rolling_avg_24h double, rolling_avg_7d double, rolling_std_24h double, trip_count double")
-    return state.select("zone_id", "n", "history").mapInPandas(run, schema)
+    # With a stated number of partitions, Spark does not merge this small table into one task.
+    spread = state.select(F.coalesce("zone_id", F.lit(NO_ZONE)).alias("zone_id"), "n", "history").repartition(
+        spark.sparkContext.defaultParallelism, "zone_id")
+    return spread.mapInPandas(run, schema).withColumn("zone_id", F.nullif("zone_id", F.lit(NO_ZONE)))
 
 
 def ensemble_scorer(spark: SparkSession, model_path: str) -> Callable:

@@ -13,6 +13,7 @@ import hashlib
 import itertools
 import json
 import random
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -23,8 +24,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.operators.features import FEATURES
+from hourcast.operators.features import FEATURES, NO_ZONE
 from hourcast.operators.panel import ntz_literal
+from hourcast.sources.layer_store import commit_run, committed_run
 
 TARGET = "trip_count"
 
@@ -53,10 +55,13 @@ PRESETS = {
 }
 
 
+def _numbered(df: DataFrame) -> DataFrame:
+    return df.withColumn("zone_id", F.coalesce("zone_id", F.lit(NO_ZONE)))
+
+
 def assemble(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Feature vector column from the fifteen features; rows without a zone cannot be encoded."""
-    usable = df.where(F.col("zone_id").isNotNull())
-    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip").transform(usable)
+    """Feature vector column from the fifteen features; rows without a zone count as zone ``NO_ZONE``."""
+    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip").transform(_numbered(df))
 
 
 def regressor(settings: BoostSettings) -> GBTRegressor:
@@ -82,8 +87,8 @@ def fit(train: DataFrame, settings: BoostSettings) -> PipelineModel:
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Rows of ``df`` (with a zone) plus a ``prediction`` column."""
-    return model.transform(df.where(F.col("zone_id").isNotNull())).drop("features")
+    """Rows of ``df`` plus a ``prediction`` column."""
+    return model.transform(_numbered(df)).drop("features").withColumn("zone_id", F.nullif("zone_id", F.lit(NO_ZONE)))
 
 
 def errors(scored: DataFrame, actual: str = TARGET, predicted: str = "prediction", by: list[str] | None = None) -> DataFrame:
@@ -119,15 +124,16 @@ def load_or_fit(spark: SparkSession, store: str, key: str, train_fn) -> tuple[Pi
 
     Each key names one set of inputs and settings, so a newer model for newer
     inputs sits beside older ones; readers always ask for the key of their
-    inputs. Nothing is overwritten or deleted.
+    inputs. A save that was cut off has no commit marker and is never read.
     """
-    path = f"{store.rstrip('/')}/{key}"
-    try:
-        return PipelineModel.load(path), path, False
-    except Exception:  # not stored yet
-        model = train_fn()
-        model.write().save(path)
-        return PipelineModel.load(path), path, True
+    base = f"{store.rstrip('/')}/{key}"
+    run = committed_run(spark, base)
+    fresh = run is None
+    if fresh:
+        run = f"{base}/{uuid.uuid4().hex}"
+        train_fn().write().save(f"{run}/model")
+        commit_run(spark, run)
+    return PipelineModel.load(f"{run}/model"), f"{run}/model", fresh
 
 
 # ------------------------------------------------------------ search

@@ -18,8 +18,17 @@ from hourcast.sources.tables import TRIP_SOURCE_FIELDS
 AIRPORT_FEE_SPELLINGS = ["Airport_fee", "airport_fee"]
 
 
+def _whole(text: Column) -> Column:
+    """``[value, "end"]`` for a text that is one JSON value, NULL for one with more text after it.
+
+    The parser stops at the end of the first value; the element behind it shows that nothing was left.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == "end", wrapped)
+
+
 def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "string")
+    return F.try_variant_get(v, f"$[0].{name}", "string")
 
 
 def payload_fields(payloads: DataFrame) -> DataFrame:
@@ -27,7 +36,7 @@ def payload_fields(payloads: DataFrame) -> DataFrame:
 
     Missing keys, JSON nulls and texts that are not JSON objects give NULL.
     """
-    v = F.try_parse_json(F.col("data"))
+    v = _whole(F.col("data"))
     parsed = payloads.select("file_name", "file_row_number", "load_timestamp", v.alias("_v"))
     cols = []
     for field in TRIP_SOURCE_FIELDS.fields:
@@ -55,7 +64,7 @@ def payload_field_inventory(payloads: DataFrame) -> DataFrame:
     Map-side combining keeps the per-file roll-up cheap however large a file is.
     """
     records = dedupe_lineage(payloads.select("file_name", "file_row_number", "data"))
-    as_map = records.select("file_name", F.from_json("data", "map<string,string>").alias("m"))
+    as_map = records.select("file_name", F.when(_whole(F.col("data")).isNotNull(), F.from_json("data", "map<string,string>")).alias("m"))
     fields = (as_map.where(F.col("m").isNotNull())
               .select("file_name", F.explode("m").alias("field", "value"))
               .groupBy("file_name", "field")

@@ -1,20 +1,20 @@
 """Dashboard roll-ups over a week-ahead forecast.
 
-The forecast is sized by zones x 168 hours whatever the trip volume, and the
-zone dimension and zone shapes are fixed-size, so the dimensions are
-broadcast behind a row-count check. Saved dashboard requests grow with use;
-they are answered in one pass by an equi-join against a per-day summary of
-the forecast, never by pairing every request with every forecast row.
+The forecast is sized by zones x 168 hours whatever the trip volume. Spark
+broadcasts the zone dimension and shapes while they are below its size limit.
+Saved dashboard requests grow with use; they are answered in one pass by an
+equi-join against per-day summaries of the forecast, never by pairing every
+request with every forecast row.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.operators.joins import bounded_broadcast
+from hourcast.operators.panel import ntz_literal
 
 
 def forecast_view(forecast: DataFrame, zones: DataFrame, ts: str = "pickup_datetime",
@@ -25,38 +25,36 @@ def forecast_view(forecast: DataFrame, zones: DataFrame, ts: str = "pickup_datet
     With ``round_up`` the prediction is rounded up to a whole number
     (-0.3 gives 0, -1.2 gives -1; negatives are kept).
     """
-    dim = bounded_broadcast(zones.select(F.col("LocationID").cast("bigint").alias("zone_id"),
-                                         F.col("Zone").alias("zone_name"), F.col("Borough").alias("borough")))
+    dim = zones.select(F.col("LocationID").cast("bigint").alias("zone_id"),
+                       F.col("Zone").alias("zone_name"), F.col("Borough").alias("borough"))
     demand = F.ceil(F.col(value)) if round_up else F.col(value)
     return (forecast.select("zone_id", F.col(ts).alias("datetime"), demand.cast("bigint").alias("predicted_demand"))
             .join(dim, "zone_id")
             .select("zone_id", "zone_name", "borough", "datetime", "predicted_demand"))
 
 
-def _date_bound(bound) -> Column | None:
-    if bound is None:
-        return None
+def _within(column: str, bound, later: bool) -> Column:
+    """Whether ``column`` is on the right side of ``bound``: a date counts as the whole day, a timestamp is exact."""
     if isinstance(bound, str):
-        return F.to_date(F.lit(bound))
-    if isinstance(bound, date):
-        return F.lit(bound)
-    return bound
+        bound = datetime.fromisoformat(bound) if len(bound) > len("2024-01-01") else date.fromisoformat(bound)
+    exact = isinstance(bound, datetime)
+    value = F.col(column) if exact else F.to_date(F.col(column))
+    limit = ntz_literal(bound) if exact else bound if isinstance(bound, Column) else F.lit(bound)
+    return value >= limit if later else value <= limit
 
 
 def selection(zone_names: list[str] | None, boroughs: list[str] | None, start=None, end=None,
               datetime_col: str = "datetime") -> Column:
-    """The dashboard rule: optional IN lists (empty means all) and whole-day date bounds."""
+    """The dashboard rule: optional IN lists (empty means all), whole-day date bounds or exact timestamp bounds."""
     cond = F.lit(True)
     if zone_names:
         cond = cond & F.col("zone_name").isin(list(zone_names))
     if boroughs:
         cond = cond & F.col("borough").isin(list(boroughs))
-    day = F.to_date(F.col(datetime_col))
-    lo, hi = _date_bound(start), _date_bound(end)
-    if lo is not None:
-        cond = cond & (day >= lo)
-    if hi is not None:
-        cond = cond & (day <= hi)
+    if start is not None:
+        cond = cond & _within(datetime_col, start, later=True)
+    if end is not None:
+        cond = cond & _within(datetime_col, end, later=False)
     return cond
 
 
@@ -104,26 +102,26 @@ def shape_ids(shapes: DataFrame) -> DataFrame:
 
 def attach_geometry(demand: DataFrame, shapes: DataFrame) -> DataFrame:
     """Zone demand with the zone's polygons; unmatched zones and shapes drop out."""
-    geo = bounded_broadcast(shape_ids(shapes).where(F.col("zone_id").isNotNull()))
+    geo = shape_ids(shapes).where(F.col("zone_id").isNotNull())
     return demand.join(geo, "zone_id").select("zone_id", "zone_name", "mean_demand", "geometry_type", "geometry")
 
 
 def answer_requests(view: DataFrame, requests: DataFrame) -> DataFrame:
     """Forecast demand per borough for each saved dashboard selection.
 
-    The view is first summarised per zone and day (hours, demand), a table
-    bounded by zones x forecast days. Each request is turned into match keys:
-    its distinct zone names, else its distinct boroughs, else one key that
-    matches everything. One broadcast equi-join on the key, a residual filter
-    (borough list, dates) and a roll-up per (request, borough) answer all
-    requests together; requests are never shuffled before the roll-up.
+    The view is first summarised per zone and day and per borough and day. Each
+    request is turned into match keys: its distinct zone names, else its distinct
+    boroughs, else one key that stands for every borough. Requests that name
+    zones meet the zone summary, all others the much smaller borough summary. One
+    equi-join on the key, a residual filter (borough list, dates) and a roll-up
+    per (request, borough) answer all requests together.
     """
-    daily = (view.groupBy("zone_id", "zone_name", "borough", F.to_date("datetime").alias("day"))
-             .agg(F.count(F.lit(1)).alias("hours"), F.sum("predicted_demand").alias("demand")))
-    keyed_daily = daily.select(
-        "*", F.explode(F.array(F.concat(F.lit("z:"), F.col("zone_name")),
-                               F.concat(F.lit("b:"), F.col("borough")),
-                               F.lit("*"))).alias("match_key"))
+    per_zone = (view.groupBy("zone_name", "borough", F.to_date("datetime").alias("day"))
+                .agg(F.count(F.lit(1)).alias("hours"), F.sum("predicted_demand").alias("demand")))
+    per_borough = per_zone.groupBy("borough", "day").agg(F.sum("hours").alias("hours"), F.sum("demand").alias("demand"))
+    keyed = per_zone.select(F.concat(F.lit("z:"), "zone_name").alias("match_key"), "borough", "day", "hours", "demand").unionByName(
+        per_borough.select(F.explode(F.array(F.concat(F.lit("b:"), "borough"), F.lit("*"))).alias("match_key"),
+                           "borough", "day", "hours", "demand"))
     names = F.array_distinct(F.coalesce(F.col("zone_names"), F.array().cast("array<string>")))
     bors = F.array_distinct(F.coalesce(F.col("boroughs"), F.array().cast("array<string>")))
     keys = (F.when(F.size(names) > 0, F.transform(names, lambda n: F.concat(F.lit("z:"), n)))
@@ -131,7 +129,7 @@ def answer_requests(view: DataFrame, requests: DataFrame) -> DataFrame:
             .otherwise(F.array(F.lit("*"))))
     req = requests.select("request_id", "start_date", "end_date", bors.alias("_boroughs"),
                           F.explode(keys).alias("match_key"))
-    matched = req.join(bounded_broadcast(keyed_daily), "match_key")
+    matched = req.join(keyed, "match_key")
     keep = ((F.size("_boroughs") == 0) | F.array_contains("_boroughs", F.col("borough"))) \
         & (F.col("start_date").isNull() | (F.col("day") >= F.col("start_date"))) \
         & (F.col("end_date").isNull() | (F.col("day") <= F.col("end_date")))

@@ -51,7 +51,7 @@ def stored_model(spark: SparkSession, source_dir: str, settings: model.BoostSett
 def _split(spark: SparkSession, source_dir: str):
     rows = _training(spark, source_dir)
     train, test = model.time_split(rows, TRAIN_CUTOFF)
-    return rows, train.where(F.col("zone_id").isNotNull()), test.where(F.col("zone_id").isNotNull())
+    return rows, train, test
 
 
 def train_demand_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,8 +159,8 @@ def backtest_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     steps = fc.select("zone_id", "pickup_datetime", F.col("trip_count").alias("predicted"),
                       (F.timestamp_diff("HOUR", F.lit(BACKTEST_CUTOFF.replace("T", " ")).cast("timestamp_ntz"),
                                         F.col("pickup_datetime")) + 1).cast("int").alias("step"))
-    actual = fact.select("zone_id", "pickup_datetime", F.col("trip_count").alias("actual"))
-    return (steps.join(actual, ["zone_id", "pickup_datetime"], "left")
+    actual = fact.select(F.col("zone_id").alias("zone"), F.col("pickup_datetime").alias("hour"), F.col("trip_count").alias("actual"))
+    return (steps.join(actual, F.col("zone_id").eqNullSafe(F.col("zone")) & (F.col("pickup_datetime") == F.col("hour")), "left")
             .select("zone_id", "step", "pickup_datetime", "actual", "predicted"))
 
 

@@ -17,6 +17,11 @@ def _records(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "trip_records")
 
 
+def _cleaned_with_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned trips with repeated rows, which cannot change a distinct count; saves a shuffle of all rows."""
+    return curate.clean_trips(curate.flatten_typed(curate.typed_trips(_records(spark, source_dir))))
+
+
 def validity_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct source rows and rows passing each validity rule, in one row."""
     return curate.validity_counts(_records(spark, source_dir))
@@ -54,7 +59,7 @@ def rows_per_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distinct_hours_per_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct active hours per zone and overall."""
-    return profile.distinct_hours_per_zone(cleaned_trips_plan(spark, source_dir))
+    return profile.distinct_hours_per_zone(_cleaned_with_repeats(spark, source_dir))
 
 
 def revised_zone_hours(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +69,7 @@ def revised_zone_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_zone_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct active hours per zone."""
-    return profile.approx_distinct_zone_hours(cleaned_trips_plan(spark, source_dir))
+    return profile.approx_distinct_zone_hours(_cleaned_with_repeats(spark, source_dir))
 
 
 def coverage_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourcast.session import local_path
-
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
+# Receives the text of lines with too few or too many fields.
+_MALFORMED = "_malformed"
+
 HOURLY_CSV_SCHEMA = T.StructType([
     T.StructField("zone_id", T.LongType()),
-    T.StructField("pickup_datetime", T.TimestampNTZType()),
-    T.StructField("trip_count", T.LongType()),
+    T.StructField("pickup_datetime", T.TimestampNTZType(), nullable=False),
+    T.StructField("trip_count", T.LongType(), nullable=False),
 ])
 
 
@@ -24,7 +22,7 @@ def export_single_csv(df: DataFrame, path: str, order_by: list[str] | None = Non
     """Unload ``df`` as exactly one uncompressed CSV file without a header.
 
     Meant for aggregated tables (the hourly panel is zones x hours, not trips):
-    the rows are sorted in parallel and only the final write is one task.
+    one task sorts and writes the rows.
     Returns the path of the written file.
     """
     out = df.orderBy(*order_by) if order_by else df
@@ -34,22 +32,29 @@ def export_single_csv(df: DataFrame, path: str, order_by: list[str] | None = Non
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
         .option("timestampFormat", TIMESTAMP_TEXT)
         .csv(path))
-    parts = sorted(glob.glob(os.path.join(local_path(path), "part-*.csv")))
+    parts = df.sparkSession.read.text(path).inputFiles()
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part file under {path}, found {len(parts)}")
     return parts[0]
 
 
 def _parse_as_text(spark: SparkSession, path: str, schema: T.StructType, header: bool = False):
-    """Read every column as text, then cast; a non-empty field that fails to cast marks a bad line."""
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.schema(as_text).option("header", header).option("mode", "PERMISSIVE").csv(path)
+    """Read every column as text, then cast.
+
+    A line is bad if its number of fields differs from the schema's, if a field does not cast, or if one
+    that must not be null is empty.
+    """
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in [*schema.names, _MALFORMED]])
+    raw = (spark.read.schema(as_text).option("header", header).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", _MALFORMED).csv(path))
     typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    bad = F.lit(False)
+    bad = F.col(_MALFORMED).isNotNull()
     for f in schema.fields:
         text = F.col(f.name)
-        bad = bad | (text.isNotNull() & (F.trim(text) != "") & text.try_cast(f.dataType).isNull())
-    line = F.concat_ws(",", *[F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields]).alias("line")
+        empty = F.coalesce(F.trim(text) == "", F.lit(True))
+        bad = bad | (text.try_cast(f.dataType).isNull() & (~empty if f.nullable else F.lit(True)))
+    fields = F.concat_ws(",", *[F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields])
+    line = F.coalesce(_MALFORMED, fields).alias("line")
     return raw.select(*typed, line, bad.alias("_bad"))
 
 

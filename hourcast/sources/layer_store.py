@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.session import new_run_folder, shared_folder
+from hourcast.sources.tables import if_stored
 
 
 def file_signature(spark: SparkSession, paths: list[str]) -> list:
@@ -57,16 +58,16 @@ def _key(name: str, signature: list, extra: dict | None) -> str:
     return hashlib.sha256(blob.encode()).hexdigest()[:24]
 
 
-def _committed_run(spark: SparkSession, base: str) -> str | None:
-    try:
-        marks = (spark.read.format("binaryFile").load(f"{base}/*/commit")
-                 .select("path").orderBy("path").limit(1).collect())
-    except Exception:  # no run under this key yet
-        return None
-    if not marks:
-        return None
-    path = marks[0]["path"]
-    return path[: path.index("/commit/")]
+def committed_run(spark: SparkSession, base: str) -> str | None:
+    """Folder of a finished run under ``base``, or None before the first."""
+    marks = if_stored(lambda: spark.read.format("binaryFile").load(f"{base}/*/commit"))
+    first = marks and marks.select("path").orderBy("path").first()
+    return first["path"][: first["path"].index("/commit/")] if first else None
+
+
+def commit_run(spark: SparkSession, run: str) -> None:
+    """Mark the folder ``run`` as finished."""
+    spark.range(1).select(F.localtimestamp().alias("committed_at")).write.parquet(f"{run}/commit")
 
 
 def reuse_or_build(spark: SparkSession, name: str, inputs: list[str],
@@ -77,9 +78,9 @@ def reuse_or_build(spark: SparkSession, name: str, inputs: list[str],
     tables and returns the layer's rows.
     """
     base = f"{shared_folder(spark)}/hourcast/layers/{name}/{_key(name, file_signature(spark, inputs), extra)}"
-    run = _committed_run(spark, base)
+    run = committed_run(spark, base)
     if run is None:
         run = f"{base}/{new_run_folder(spark, name).rsplit('/', 1)[-1]}"
         build(f"{run}/work").write.parquet(f"{run}/data")
-        spark.range(1).select(F.localtimestamp().alias("committed_at")).write.parquet(f"{run}/commit")
+        commit_run(spark, run)
     return spark.read.parquet(f"{run}/data")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hourcast.llm import (
-    bpe, factors, jobs, line_rules, minhash, mixing, records, suffixes, surrogates, toxicity, vectors)
+    bpe, factors, jobs, line_rules, minhash, mixing, records, repeats, suffixes, surrogates, toxicity, vectors)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, row string, size int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -74,7 +74,7 @@ def test_near_duplicates(docs, rows, nothing):
     assert minhash.near_duplicates(nothing, 2).count() == 0
 
 
-def test_repeated_passages(docs, rows, nothing):
+def test_repeated_passages(docs, rows, nothing, monkeypatch):
     tokens = [words_of(row[1]) for row in rows]
     count = collections.Counter(tuple(w[i:i + 35]) for w in tokens for i in range(len(w) - 34))
     expected = []
@@ -82,10 +82,27 @@ def test_repeated_passages(docs, rows, nothing):
         gone = {i + k for i in range(len(w) - 34) if count[tuple(w[i:i + 35])] > 1 for k in range(35)}
         expected.append((row[0], len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
     same_rows(factors.without_repeated_passages(docs), expected)
+    monkeypatch.setattr(repeats, "COMMON", 1)
+    same_rows(factors.without_repeated_passages(docs), expected)
     assert factors.without_repeated_passages(nothing).count() == 0
 
 
-def test_repeated_strings(docs, rows, nothing):
+def test_a_common_passage_is_not_gathered_in_one_group(spark, monkeypatch):
+    passage = " ".join(f"shared{i}" for i in range(50))
+    made = spark.createDataFrame([(i, f"{' '.join(f'own{i}x{k}' for k in range(40))} {passage} end{i}") for i in range(300)],
+                                 "doc_id long, text string").repartition(4)
+
+    def decide(table):
+        assert table.num_rows == 0 or max(collections.Counter(table.column("key").to_pylist()).values()) <= 50
+        return factors._factors(table, 35)
+
+    monkeypatch.setattr(repeats, "COMMON", 50, raising=False)
+    alphabet = repeats.Alphabet(factors._word_codes, 35, factors.GRAM, False)
+    spans = repeats.with_repeats(made, alphabet, decide, keep_first=False).collect()
+    assert all({k for s in row["spans"] for k in range(s["start"], s["end"])} == set(range(40, 90)) for row in spans)
+
+
+def test_repeated_strings(docs, rows, nothing, monkeypatch):
     order = [(-1 if row[0] is None else row[0], (row[1] or "").encode()) for row in rows]
     first = {}
     for doc, data in sorted(order):
@@ -100,6 +117,8 @@ def test_repeated_strings(docs, rows, nothing):
         kept = bytes(x for x, g in zip(data, gone, strict=True) if not g)
         expected.append((row[0], len(data), sum(gone), len(re.findall(b"\1+", gone)), kept))
     same_rows(suffixes.without_repeated_strings(docs), expected)
+    monkeypatch.setattr(repeats, "COMMON", 1)
+    same_rows(suffixes.without_repeated_strings(docs), expected)
     assert suffixes.without_repeated_strings(nothing).count() == 0
 
 

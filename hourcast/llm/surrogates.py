@@ -26,24 +26,38 @@ ENTITY = re.compile(r"""
 """, re.VERBOSE)
 HINT = re.compile(r"[0-9@]|token|api_key|password")
 
-# Forms of address in four languages, with the gender they imply.
-TITLES = {"Mr": "m", "Mister": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Herrn": "m", "Frau": "f",
-          "Monsieur": "m", "Madame": "f", "Mademoiselle": "f", "Señor": "m", "Señora": "f", "Señorita": "f",
-          "Господин": "m", "Госпожа": "f", "Dr": "", "Prof": ""}
-# Surrogate given names by script and gender, and family names by script.
-GIVEN = {
-    ("latin", "m"): "Adrian Bruno Carl David Emil Felix Gabriel Hugo Ivan Jonas Leo Martin Nico Oscar Paul Simon Tom Victor".split(),
-    ("latin", "f"): "Alice Bianca Clara Diana Elena Flora Greta Hanna Irene Julia Laura Marta Nina Olivia Paula Sofia Tina Vera".split(),
-    ("cyrillic", "m"): "Антон Борис Виктор Денис Егор Иван Кирилл Максим Олег Павел Роман Семён".split(),
-    ("cyrillic", "f"): "Алла Вера Галина Дарья Елена Инна Кира Лидия Мария Нина Ольга Софья".split(),
-}
-FAMILY = {
-    "latin": "Abel Berger Castell Dorn Engel Falk Garner Holt Imhof Jansen Keller Lorenz Moreau Nolan Ortega Perrin Quast "
-             "Reiter Santos Thorne Urban Vidal Weston Zeller".split(),
-    "cyrillic": "Беленко Вовк Гриценко Дейнека Жук Кравец Лысенко Мороз Назаренко Остапенко Руденко Шевчук".split(),
-}
-NAME = re.compile(r"\b(" + "|".join(TITLES) + r")(?:\.? )((?:[^\W\d_a-zа-я][^\W\d_]+)(?:[ -][^\W\d_a-zа-я][^\W\d_]+){0,2})\b")
-TITLED = re.compile("|".join(t for t in TITLES))
+TITLES = ("Mr Mister Mrs Ms Miss Herr Herrn Frau Monsieur Madame Mademoiselle Señor Señora Señorita "
+          "Господин Госпожа Dr Prof").split()
+# Common given names, which surrogates keep apart by their last letter.
+MEN = set("""
+    James John Robert Michael William David Richard Joseph Thomas Charles Christopher Daniel Matthew Anthony Mark Donald Steven
+    Andrew Paul Joshua Kenneth Kevin Brian George Timothy Ronald Edward Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen
+    Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Frank Raymond Jack Dennis Jerry Tyler Aaron Henry Peter Adam
+    Jean Pierre Michel André Philippe René Louis Alain Jacques Bernard Marcel Daniel Roger Claude Gérard Christian François Nicolas
+    Vincent Laurent Julien Olivier Guillaume Antoine Étienne Mathieu Hugo Lucas Théo
+    Hans Klaus Wolfgang Jürgen Dieter Manfred Uwe Günter Werner Horst Bernd Heinz Andreas Stefan Markus Matthias Jens Ralf Jörg Karl
+    Ludwig Friedrich Heinrich Johannes Lukas Jonas Felix Maximilian Sebastian Tobias Florian
+    Иван Александр Сергей Дмитрий Андрей Алексей Михаил Николай Владимир Пётр Петр Павел Юрий Олег Игорь Виктор Борис Антон Максим
+""".split())
+WOMEN = set("""
+    Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly Emily Donna
+    Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Laura Helen Sharon Cynthia Kathleen Amy Angela Anna Emma Nicole Samantha
+    Katherine Christine Rachel Alice Jane Julie Olivia Sophia Charlotte
+    Marie Jeanne Françoise Monique Catherine Nathalie Isabelle Jacqueline Sylvie Martine Nicole Camille Chloé Léa Élodie Céline Hélène
+    Ursula Monika Petra Renate Sabine Helga Karin Brigitte Ingrid Erika Andrea Claudia Susanne Gisela Birgit Heike Katharina Johanna Lena
+    Елена Ольга Наталья Татьяна Анна Мария Ирина Светлана Екатерина Людмила Галина Юлия Анастасия Дарья
+""".split())
+SPANISH_MEN = set("""Antonio José Manuel Francisco Juan Javier Jesús Carlos Alejandro Miguel Rafael Pedro Ángel Pablo Fernando Sergio
+    Luis Jorge Alberto Diego Raúl Enrique Andrés Ramón Álvaro""".split())
+SPANISH_WOMEN = set("""María Carmen Josefa Isabel Dolores Pilar Teresa Ana Francisca Lucía Mercedes Rosario Cristina Marta Elena
+    Concepción Luisa Rosa Beatriz Sofía""".split())
+CAPITAL = r"[^\W\d_a-zа-яёß-öø-ÿ]"
+WORD = rf"{CAPITAL}[^\W\d_]+(?:-{CAPITAL}[^\W\d_]+)*"
+NAME = re.compile(rf"\b(?:{'|'.join(TITLES)})\.? ({WORD}(?: {WORD}){{0,2}})\b")
+TITLED = re.compile("|".join(TITLES))
+# Consonants and vowels that surrogate names are composed of, and the letters that can stand for others.
+LATIN = ("bcdfghjklmnprstvwxyz", "aeiou", "abcdefghijklmnopqrstuvwxyz", "nr")
+CYRILLIC = ("бвгджзклмнпрстфхцчшщ", "аеиоу", "абвгдежзийклмнопрстуфхцчшщъыьэюяё", "нр")
 
 
 def keyed_number(key: bytes, *parts: object) -> int:
@@ -116,6 +130,35 @@ def address_surrogate(text: str, key: bytes) -> str:
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
+@lru_cache(1 << 16)
+def name_surrogate(name: str, key: bytes) -> str:
+    """An invented name for one word of a name, the same everywhere; different words never get the same.
+
+    Names of one length are permuted among themselves, and the result is written in syllables. The last
+    letter tells common men's names, common women's names and all others apart.
+    """
+    if "-" in name:
+        return "-".join(name_surrogate(part, key) for part in name.split("-"))
+    word = name.lower()
+    consonants, vowels, letters, ends = CYRILLIC if re.search("[а-яё]", word) else LATIN
+    base, digits = len(letters) + 1, []
+    for c in word:
+        # Other letters take an escape digit and their code point.
+        code = ord(c)
+        digits += [letters.index(c)] if c in letters else [base - 1, *(code // base**i % base for i in range(5))]
+    value = 0
+    for digit in digits:
+        value = value * base + digit
+    value = permuted(value, base ** len(digits), key, "name") + sum(base**i for i in range(len(digits)))
+    out = ""
+    while value:
+        value, at = divmod(value, len(consonants) * len(vowels))
+        out = consonants[at // len(vowels)] + vowels[at % len(vowels)] + out
+    kind = word.capitalize()
+    out += ends[0] if kind in MEN | SPANISH_MEN else "" if kind in WOMEN | SPANISH_WOMEN else ends[1]
+    return out.upper() if name.isupper() else out.capitalize()
+
+
 MAKERS: dict[str, Callable[[str, bytes], str]] = {
     "email": email_surrogate, "address": address_surrogate, "card": card_surrogate,
     "secret": partial(reshaped, tweak="secret"), "labelled": partial(reshaped, tweak="secret"),
@@ -124,42 +167,28 @@ MAKERS: dict[str, Callable[[str, bytes], str]] = {
 }
 
 
-def replace_names(text: str, key: bytes) -> tuple[str, int]:
-    """Replace people named after a form of address, there and wherever their names recur.
+def people(text: str) -> set[str]:
+    """The words of people's names after a form of address."""
+    return {part for name in NAME.findall(text) for part in name.split(" ")} if TITLED.search(text) else set()
 
-    A name keeps its gender, script and capitals. Names of one text that would fall together, or
-    on another name in it, move on to the next free surrogate.
-    """
-    roles: dict[str, tuple[str, str]] = {}
-    for title, name in NAME.findall(text):
-        *given, family = name.split(" ")
-        roles.setdefault(family, ("family", ""))
-        for part in given:
-            roles.setdefault(part, ("given", TITLES[title]))
-    taken, chosen = {name.lower() for name in roles}, {}
-    for name, (role, gender) in sorted(roles.items()):
-        script = "cyrillic" if re.search("[а-яА-Я]", name) else "latin"
-        pool = FAMILY[script] if role == "family" else GIVEN[script, gender or "mf"[keyed_number(key, name.lower()) % 2]]
-        start = keyed_number(key, role, gender, name.lower())
-        free = (pool[(start + i) % len(pool)] for i in range(len(pool)))
-        joint = (f"{a}-{pool[(start + i) % len(pool)]}" for i in range(len(pool)) for a in pool)
-        new = next((n for some in (free, joint) for n in some if n.lower() not in taken), f"{pool[0]}-{start:x}")
-        taken.add(new.lower())
-        chosen[name] = new.upper() if name.isupper() else new
-        chosen.setdefault(name.upper(), new.upper())
-    if not chosen:
+
+def replace_names(text: str, key: bytes) -> tuple[str, int]:
+    """Replace people's names where they are found and wherever they recur; script and capitals stay."""
+    names = people(text)
+    if not names:
         return text, 0
-    return re.subn(r"\b(" + "|".join(map(re.escape, sorted(chosen, key=len, reverse=True))) + r")\b", lambda m: chosen[m[0]], text)
+    names |= {name.upper() for name in names}
+    return re.subn(r"\b(?:" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")\b",
+                   lambda m: name_surrogate(m[0], key), text)
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, int]:
     """The text with surrogates, and how many mentions were replaced."""
     make = lru_cache(None)(lambda kind, found: MAKERS[kind](found, key))
-    count = names = 0
+    count = 0
     if HINT.search(text):
         text, count = ENTITY.subn(lambda m: make(m.lastgroup, m[0]), text)
-    if TITLED.search(text):
-        text, names = replace_names(text, key)
+    text, names = replace_names(text, key)
     return text, count + names
 
 
@@ -176,9 +205,9 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data in every whole text: ``row`` (all columns), ``text`` and ``n_replaced``.
 
     Covers email addresses, IP addresses, phone, card, account and identity numbers, access tokens
-    and people named with a form of address. Surrogates depend only on ``key`` and the original, so
-    one entity has one surrogate throughout the corpus; names may differ between texts where
-    surrogates would collide. Structured values are permuted within their format, which rules out
+    and people named with a form of address. Surrogates depend only on ``key``
+    and the original, so one entity has one surrogate throughout the corpus. Structured values are
+    permuted within their format and names among names of their length, which rules out
     collisions. Null texts stay null; other columns are untouched.
     """
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")

@@ -194,6 +194,15 @@ def test_surrogates_are_consistent_and_distinct(docs, rows, nothing):
     assert surrogates.with_surrogates(nothing, secret).count() == 0
 
 
+def test_names_never_meet_and_stay_the_same_everywhere():
+    """All names are made up for the test."""
+    names = [f"{a}{b}{c}" for a in ("Ber", "Mül", "Mul", "Sto", "Ka") for b in ("ler", "man", "ta", "ß", "") for c in ("", "n", "s", "er", "é")]
+    texts = [surrogates.replace_entities(f"Mr. {name} met Mrs. {other}.", b"made up")[0]
+             for name, other in zip(names, names[1:] + names[:1], strict=True)]
+    first, second = zip(*(re.findall(r"M\w+\. (\w+)", text) for text in texts), strict=True)
+    assert len(set(first)) == len(set(names)) and second == first[1:] + first[:1]
+
+
 def test_toxicity_on_held_out_texts(spark, nothing):
     rng = random.Random(2)
     made = [(i, " ".join(rng.choice("alpha beta gamma delta epsilon zeta eta theta".split()) for _ in range(30))

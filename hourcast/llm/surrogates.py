@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
@@ -21,14 +22,23 @@ ENTITY = re.compile(r"""
   | (?P<account>\b[A-Z]{2}\d{2}(?:\ ?[0-9A-Z]{4}){3,7}(?:\ ?[0-9A-Z]{1,3})?\b)
   | (?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
   | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))
-  | (?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w))
+  | (?P<address6>(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{1,4}){0,6}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:]))
   | (?P<identity>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
+  | (?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)
+    # With + or 0 in front, in any grouping; a date is none.
+    | (?<![\w.+])\+(?:\d{7,15}|\(?\d(?:[ ./()-]{0,3}\d){6,14})(?!\w)
+    | (?<![\w.,:/+-])(?!\d\d[./-]\d\d[./-](?:19|20)\d\d)(?:0\d{8,13}|\(?0\d(?:[ ./()-]{0,3}\d){7,12})(?!\w)
+    # Spanish numbers and Russian ones with the trunk digit 8.
+    | (?<![\w.,:/+-])(?:[6-9]\d\d(?:[ .-]\d\d){3}|9\d[ .-]\d{3}(?:[ .-]\d\d){2}|8[ -]?\(?\d{3}\)?[ -]?\d{3}(?:[ -]?\d\d){2})(?!\w))
 """, re.VERBOSE)
-HINT = re.compile(r"[0-9@]|token|api_key|password")
+HINT = re.compile(r"[0-9@]|::|token|api_key|password")
+
+# Country calling codes have one to three digits.
+PREFIX = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|0*")
 
 TITLES = ("Mr Mister Mrs Ms Miss Herr Herrn Frau Monsieur Madame Mademoiselle Señor Señora Señorita "
           "Господин Госпожа Dr Prof").split()
-# Common given names, which surrogates keep apart by their last letter.
+# Common given names, by which people are found without a form of address.
 MEN = set("""
     James John Robert Michael William David Richard Joseph Thomas Charles Christopher Daniel Matthew Anthony Mark Donald Steven
     Andrew Paul Joshua Kenneth Kevin Brian George Timothy Ronald Edward Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen
@@ -47,14 +57,19 @@ WOMEN = set("""
     Ursula Monika Petra Renate Sabine Helga Karin Brigitte Ingrid Erika Andrea Claudia Susanne Gisela Birgit Heike Katharina Johanna Lena
     Елена Ольга Наталья Татьяна Анна Мария Ирина Светлана Екатерина Людмила Галина Юлия Анастасия Дарья
 """.split())
+# People with these names mostly have two family names.
 SPANISH_MEN = set("""Antonio José Manuel Francisco Juan Javier Jesús Carlos Alejandro Miguel Rafael Pedro Ángel Pablo Fernando Sergio
     Luis Jorge Alberto Diego Raúl Enrique Andrés Ramón Álvaro""".split())
 SPANISH_WOMEN = set("""María Carmen Josefa Isabel Dolores Pilar Teresa Ana Francisca Lucía Mercedes Rosario Cristina Marta Elena
     Concepción Luisa Rosa Beatriz Sofía""".split())
+GIVEN = MEN | WOMEN | SPANISH_MEN | SPANISH_WOMEN
 CAPITAL = r"[^\W\d_a-zа-яёß-öø-ÿ]"
 WORD = rf"{CAPITAL}[^\W\d_]+(?:-{CAPITAL}[^\W\d_]+)*"
+PARTICLES = "de del la las los le du des von van der den zu ter".split()
 NAME = re.compile(rf"\b(?:{'|'.join(TITLES)})\.? ({WORD}(?: {WORD}){{0,2}})\b")
 TITLED = re.compile("|".join(TITLES))
+CAPITALS = re.compile(rf"\b{WORD}(?: (?:{CAPITAL}\.|{'|'.join(PARTICLES)}|{WORD})(?!\w))+")
+ARTICLES = "der|die|das|dem|den|des|ein|eine|einen|einem|einer|kein|keine|keinen"
 # Consonants and vowels that surrogate names are composed of, and the letters that can stand for others.
 LATIN = ("bcdfghjklmnprstvwxyz", "aeiou", "abcdefghijklmnopqrstuvwxyz", "nr")
 CYRILLIC = ("бвгджзклмнпрстфхцчшщ", "аеиоу", "абвгдежзийклмнопрстуфхцчшщъыьэюяё", "нр")
@@ -130,6 +145,22 @@ def address_surrogate(text: str, key: bytes) -> str:
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
+def address6_surrogate(text: str, key: bytes) -> str:
+    """Another IPv6 address of the same kind; all notations of one address get the same."""
+    try:
+        high, low = divmod(int(ipaddress.IPv6Address(text)), 1 << 112)
+    except ValueError:
+        return reshaped(text, key, "address6")
+    return str(ipaddress.IPv6Address(high << 112 | permuted(low, 1 << 112, key, f"address6 {high}")))
+
+
+def phone_surrogate(text: str, key: bytes) -> str:
+    """Another number with the same country code or zeros in front, whatever the grouping."""
+    digits = re.sub(r"[^\d+]", "", text)
+    new = iter(reshaped(digits, key, "phone", keep=len(PREFIX.match(digits)[0].lstrip("+"))).lstrip("+"))
+    return re.sub(r"\d", lambda _: next(new), text)
+
+
 @lru_cache(1 << 16)
 def name_surrogate(name: str, key: bytes) -> str:
     """An invented name for one word of a name, the same everywhere; different words never get the same.
@@ -160,16 +191,31 @@ def name_surrogate(name: str, key: bytes) -> str:
 
 
 MAKERS: dict[str, Callable[[str, bytes], str]] = {
-    "email": email_surrogate, "address": address_surrogate, "card": card_surrogate,
+    "email": email_surrogate, "address": address_surrogate, "address6": address6_surrogate, "card": card_surrogate,
     "secret": partial(reshaped, tweak="secret"), "labelled": partial(reshaped, tweak="secret"),
     "account": partial(reshaped, tweak="account", keep=2), "identity": partial(reshaped, tweak="identity"),
-    "phone": lambda text, key: reshaped(text, key, "phone", keep=len(re.sub(r"\D", "", re.match(r"(?:\+\d+)?", text)[0]))),
+    "phone": phone_surrogate,
 }
 
 
 def people(text: str) -> set[str]:
-    """The words of people's names after a form of address."""
-    return {part for name in NAME.findall(text) for part in name.split(" ")} if TITLED.search(text) else set()
+    """The words of people's names: after a form of address, or a common given name with what follows it."""
+    found = {part for name in NAME.findall(text) for part in name.split(" ")} if TITLED.search(text) else set()
+    for run in CAPITALS.findall(text):
+        words = run.split(" ")
+        start = next((i for i, word in enumerate(words) if word.split("-")[0] in GIVEN), len(words))
+        given, family = [], []
+        for word in words[start:]:
+            if not family and word.split("-")[0] in GIVEN:
+                given.append(word)
+            elif word not in PARTICLES and not word.endswith("."):
+                family.append(word)
+        family = family[:2 if given and given[0] in SPANISH_MEN | SPANISH_WOMEN else 1]
+        # A word that the text also uses with an article or in lower case is no name.
+        family = [w for w in family if not re.search(rf"(?<!van )(?<!von )\b(?:(?:{ARTICLES}) {w}|{w.lower()})\b", text)]
+        if family or len(given) > 1:
+            found.update(given + family)
+    return found
 
 
 def replace_names(text: str, key: bytes) -> tuple[str, int]:
@@ -205,7 +251,7 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data in every whole text: ``row`` (all columns), ``text`` and ``n_replaced``.
 
     Covers email addresses, IP addresses, phone, card, account and identity numbers, access tokens
-    and people named with a form of address. Surrogates depend only on ``key``
+    and people named with a form of address or a common given name. Surrogates depend only on ``key``
     and the original, so one entity has one surrogate throughout the corpus. Structured values are
     permuted within their format and names among names of their length, which rules out
     collisions. Null texts stay null; other columns are untouched.

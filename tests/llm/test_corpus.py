@@ -194,6 +194,24 @@ def test_surrogates_are_consistent_and_distinct(docs, rows, nothing):
     assert surrogates.with_surrogates(nothing, secret).count() == 0
 
 
+@pytest.mark.parametrize("text, private", [
+    ("Yesterday John Smith wrote from 2001:db8::8a2e:370:7334, call +14235557379.", ["John", "Smith", "8a2e", "4235557379"]),
+    ("Hier Camille Dubois a appelé le 06 12 34 56 78 ou +33 6 12 34 56 78.", ["Camille", "Dubois", "12 34 56"]),
+    ("Gestern rief Jürgen Schäfer an: +49 30 1234567 oder 030/1234567.", ["Jürgen", "Schäfer", "1234567"]),
+    ("Ayer María García López llamó al 612 34 56 78 o al +34 912 345 678.", ["María", "García", "López", "34 56 78", "345 678"]),
+    ("Вчера Ольга Смирнова звонила: +7 495 123-45-67, 8 (495) 123-45-67.", ["Ольга", "Смирнова", "123-45-67"]),
+])
+def test_private_data_in_each_language(text, private):
+    """All people and numbers are made up for the test."""
+    new, count = surrogates.replace_entities(text, b"made up")
+    assert count >= 4 and not [part for part in private if part in new]
+
+
+def test_plain_numbers_and_nouns_stay():
+    text = "Am 01.02.2023 um 12:30:45 gab Peter Wasser aus, das Wasser kostet 0.123456789 oder x[1::2]."
+    assert surrogates.replace_entities(text, b"made up") == (text, 0)
+
+
 def test_names_never_meet_and_stay_the_same_everywhere():
     """All names are made up for the test."""
     names = [f"{a}{b}{c}" for a in ("Ber", "Mül", "Mul", "Sto", "Ka") for b in ("ler", "man", "ta", "ß", "") for c in ("", "n", "s", "er", "é")]

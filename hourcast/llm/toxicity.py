@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from hourcast.llm import symbols
 from hourcast.llm.work import map_batches, stored
 
-# Bounds of the training sample and of the vocabulary that the driver fits weights for.
+# Bounds of the training sample and of the vocabulary that the driver fits weights for. Other telling
+# words get their weights from their counts.
 POSITIVE_DOCS = 6_000
 UNLABELLED_DOCS = 12_000
 FEATURES = 2_000
+# A weight is fitted only if so many toxic texts of the sample have the word.
+FITTED_TEXTS = 4
 # How many standard deviations a word must be commoner in toxic than in any text to count.
 CLEAR_LEAD = 4.0
 STEPS = 400
@@ -35,6 +38,17 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part.column("confirmed"), symbols.lists(np.concatenate([*each, codes[:0]]).view(np.int64), ends)], ["confirmed", "words"])
 
 
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word occurs, and in how many confirmed ones; text counts are under a null word."""
+    for part in _words(piece for batch in batches for piece in symbols.pieces(batch, "text", 8 * symbols.STEP)):
+        confirmed, each = part.column("confirmed").to_numpy(False).astype(bool), part.column("words")
+        words, at = np.unique(each.flatten().to_numpy(), return_inverse=True)
+        toxic = np.bincount(at, np.repeat(confirmed, np.diff(each.offsets.to_numpy())), len(words)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([
+            pa.array([*words.tolist(), None], pa.int64()), pa.array(np.append(toxic, confirmed.sum())),
+            pa.array(np.append(np.bincount(at, minlength=len(words)), len(confirmed)))], ["word", "toxic", "any"])
+
+
 def non_negative_fit(rows: np.ndarray, columns: np.ndarray, confirmed: np.ndarray, features: int, prior: float) -> np.ndarray:
     """Weights and, last, the bias of a logistic model under the non-negative positive-unlabelled risk.
 
@@ -70,33 +84,46 @@ def train(docs: DataFrame, confirmed_ids: DataFrame, prior: float) -> tuple[np.n
     """Fit word weights; returns the word codes, ascending, and their weights with the bias last.
 
     ``docs`` are the documents that may be learnt from, ``confirmed_ids`` the ids of toxic ones.
-    At most ``POSITIVE_DOCS`` and ``UNLABELLED_DOCS`` whole texts are used, chosen by a hash of the
-    id. Words that mark toxic text most clearly become features. Without confirmed examples there
-    are no features and the bias is minus infinity.
+    Words are counted over all texts, and those that clearly mark toxic text become features. The
+    weights of the clearest are fitted on at most ``POSITIVE_DOCS`` and ``UNLABELLED_DOCS`` whole texts,
+    chosen by a hash of the id. A word too rare in that sample weighs so much that a text with no other
+    telling word gets the share of toxic texts among those with the word. Without confirmed examples
+    there are no features and the bias is minus infinity.
     """
+    confirmed_ids = stored(confirmed_ids.distinct(), "confirmed_ids")
+    marked = docs.select("doc_id", "text").join(confirmed_ids.withColumn("toxic", F.lit(True)), "doc_id", "left")
+    counts = map_batches(marked.select(F.coalesce("toxic", F.lit(False)).alias("confirmed"), "text"), _frequencies, "word long, toxic long, any long")
+    counts = stored(counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("any").alias("any")).where(
+        "word is null or toxic >= 4"), "word_counts")
+    total = counts.where("word is null").first()
+    if not total or not total["toxic"]:
+        return np.zeros(0, np.uint64), np.array([-np.inf])
     ids = docs.select("doc_id").where("doc_id is not null").distinct()
-    toxic = confirmed_ids.distinct().join(ids, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(POSITIVE_DOCS)
+    toxic = confirmed_ids.join(ids, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(POSITIVE_DOCS)
     others = ids.orderBy(F.xxhash64(F.lit(1), "doc_id"), "doc_id").limit(UNLABELLED_DOCS)
     chosen = stored(toxic.withColumn("confirmed", F.lit(True)).unionByName(others.withColumn("confirmed", F.lit(False))), "training_ids")
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("confirmed", "text")
     examples = stored(map_batches(texts, _words, "confirmed boolean, words array<long>"), "training_words")
-    sizes = {row[0]: row[1] for row in examples.groupBy("confirmed").count().collect()}
-    if not sizes.get(True) or not sizes.get(False):
-        return np.zeros(0, np.uint64), np.array([-np.inf])
-    found = examples.select("confirmed", F.explode("words").alias("word")).groupBy("word").agg(
-        (F.sum(F.col("confirmed").cast("int")) / sizes[True]).alias("toxic"),
-        (F.sum((~F.col("confirmed")).cast("int")) / sizes[False]).alias("any"))
-    one = 1 / sizes[True]
+    found = counts.where("word is not null").select(
+        "word", (F.col("toxic") / total["toxic"]).alias("toxic"), (F.col("any") / total["any"]).alias("any"))
+    one = 1 / total["toxic"]
     lead = (F.col("toxic") - F.col("any")) / F.sqrt((F.col("any") + one) * one)
-    telling = (prior * F.col("toxic") >= 0.5 * F.col("any")) & (F.col("toxic") >= 3.5 * one)
-    best = found.where(telling).withColumn("lead", lead).where(F.col("lead") >= CLEAR_LEAD).orderBy(F.desc("lead"), "word").limit(FEATURES)
-    words = np.sort(np.array([row[0] for row in best.select("word").collect()], np.int64).view(np.uint64))
+    telling = found.where(prior * F.col("toxic") >= 0.5 * F.col("any")).withColumn("lead", lead).where(F.col("lead") >= CLEAR_LEAD)
+    telling = telling.orderBy(F.desc("lead"), "word").select("word", (prior * F.col("toxic") / F.col("any")).alias("share")).toPandas()
+    words = np.sort(telling["word"].to_numpy(np.int64)[:FEATURES].view(np.uint64))
     known = F.array(*[F.lit(int(w)) for w in words.view(np.int64)]).cast("array<long>")
     table = examples.select("confirmed", F.array_intersect("words", known).alias("words")).toPandas()
     counts = table["words"].map(len).to_numpy()
     columns = np.searchsorted(words, np.array([w for each in table["words"] for w in each], np.int64).view(np.uint64))
     rows = np.repeat(np.arange(len(table)), counts)
-    return words, non_negative_fit(rows, columns, table["confirmed"].to_numpy(bool), len(words), prior)
+    confirmed = table["confirmed"].to_numpy(bool)
+    weights = non_negative_fit(rows, columns, confirmed, len(words), prior)
+    fitted = np.bincount(columns, confirmed[rows], len(words)) >= FITTED_TEXTS
+    every, share = telling["word"].to_numpy(np.int64).view(np.uint64), telling["share"].to_numpy().clip(0.5, 0.99)
+    order = np.argsort(every)
+    every, by_count = every[order], (np.log(share / (1 - share)) - weights[-1])[order]
+    by_count[np.searchsorted(every, words[fitted])] = weights[:-1][fitted]
+    return every, np.append(by_count, weights[-1])
 
 
 def _score(batches: Iterator[pa.RecordBatch], words: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -233,6 +233,18 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert [row[0] for row in toxicity.score(docs, *toxicity.train(nothing, nothing.select("doc_id"), 0.1)).select("score").distinct().collect()] == [0.0]
 
 
+def test_toxic_words_outside_the_sample_count(spark, monkeypatch):
+    """All texts are made up for the test."""
+    monkeypatch.setattr(toxicity, "POSITIVE_DOCS", 40)
+    monkeypatch.setattr(toxicity, "UNLABELLED_DOCS", 100)
+    made = [(i, f"alpha beta gamma{i % 7} " + ("" if i % 4 else f"vile{i // 4 % 50}")) for i in range(4000)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    model = toxicity.train(docs, docs.where("doc_id % 4 = 0").select("doc_id"), 0.25)
+    new = spark.createDataFrame([(i, f"alpha beta vile{i}") for i in range(50)] + [(50, "alpha beta")], "doc_id long, text string")
+    scores = {row[0]: row[1] for row in toxicity.score(new, *model).select("row.doc_id", "score").collect()}
+    assert all((scores[i] >= 0.7) == (i < 50) for i in scores)
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(40, 16))

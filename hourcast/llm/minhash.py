@@ -209,7 +209,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.col("one.doc_id").alias("chosen_id"), F.col("one.text_key").alias("chosen_key"))
     same = (F.col("text_key") == F.col("chosen_key")) & F.col("doc_id").eqNullSafe(F.col("chosen_id"))
     texts = keyed.join(chosen, same, "left_semi").select("doc_id", "text")
-    sets = stored(map_batches(texts, partial(_signatures, words=words, with_sets=True), _SETS).drop("doc_id"), "shingle_sets")
+    sets = map_batches(texts, partial(_signatures, words=words, with_sets=True), _SETS).drop("doc_id")
+    # Only repeated rows can bring a node twice; without them the sets need no shuffle.
+    if rows.groupBy("doc_id", "text_key").count().where("count > 1").limit(1).count():
+        sets = sets.dropDuplicates(["node"])
+    sets = stored(sets, "shingle_sets")
 
     leaders = postings.groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("b"))
     met = postings.join(leaders, "key").where("node <> b").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n"))

@@ -74,6 +74,15 @@ def test_near_duplicates(docs, rows, nothing):
     assert minhash.near_duplicates(nothing, 2).count() == 0
 
 
+def test_near_duplicates_of_repeated_rows(spark, monkeypatch):
+    # Without leaders, all pairs are found by their rare shingles.
+    monkeypatch.setattr(minhash, "LEADERS", 0)
+    words = [f"word{i}" for i in range(200)]
+    made = [(i, " ".join([*words[:60 * i], f"other{i}", *words[60 * i + 1:]])) for i in range(1, 4)]
+    docs = spark.createDataFrame([*made, made[0]], "doc_id long, text string")
+    assert {row[0] for row in minhash.near_duplicates(docs, 2).select("component_id").collect()} == {1}
+
+
 def test_repeated_passages(docs, rows, nothing, monkeypatch):
     tokens = [words_of(row[1]) for row in rows]
     count = collections.Counter(tuple(w[i:i + 35]) for w in tokens for i in range(len(w) - 34))

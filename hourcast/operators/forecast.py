@@ -1,185 +1,101 @@
-"""Recursive week-ahead forecast for every zone at once.
-
-Each step needs the previous steps' predictions as lags and rolling values,
-so the horizon is sequential, but zones are independent. The state per zone
-is its last 168 hourly values (``tail_state``); rows of zones are scored in
-Arrow batches with ``mapInPandas``, every step for all zones of a batch in
-one vectorised pass. A fitted MLlib model cannot be called from a Python
-worker, so the boosted trees are read from the stored model once, broadcast
-as arrays and walked in NumPy; a parity test keeps that walk equal to
-``PipelineModel.transform``.
+"""Recursive week-ahead forecasts for every zone, from one or several origins at once.
+
+Each hour's prediction is the next hour's history, so the hours follow one another, but zones and origins do
+not depend on each other. One state row per (origin, zone) holds the 168 values before the
+forecast. Spark spreads these rows, and all rows of a batch advance together, hour by hour.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Iterator
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions import calendar_parts
 from hourcast.operators.features import FEATURES, NO_ZONE, flag_holidays
 from hourcast.operators.panel import ntz_literal
-from hourcast.operators.series import HORIZON, tail_state
+from hourcast.operators.series import HORIZON, last_hour
 from hourcast.session import ship_package
 
 CALENDAR = ["hour", "dayofweek", "dayofmonth", "month", "quarter", "year", "dayofyear", "is_holiday"]
 FORECAST_COLUMNS = ["zone_id", "pickup_datetime"] + FEATURES[1:] + ["trip_count"]
+_SCHEMA = ("origin int, zone_id long, pickup_datetime timestamp_ntz, " + ", ".join(f"{c} int" for c in CALENDAR)
+           + ", " + ", ".join(f"{c} double" for c in FEATURES[9:]) + ", trip_count double")
+
+
+def next_features(zone: np.ndarray, calendar: np.ndarray, history: np.ndarray) -> np.ndarray:
+    """The fifteen features of the next hour for every row, from its calendar and its last 168 values."""
+    day = history[:, -24:]
+    return np.column_stack([zone, calendar, history[:, -1], history[:, -24], history[:, -168],
+                            day.mean(axis=1), history[:, -168:].mean(axis=1), day.std(axis=1, ddof=1)])
 
 
-# ------------------------------------------------------------ tree ensembles
-
-
-class TreeEnsemble:
-    """Boosted regression trees as padded NumPy arrays, scored without the JVM."""
-
-    def __init__(self, feature, threshold, left, right, value, weights, depth):
-        self.feature, self.threshold = feature, threshold
-        self.left, self.right, self.value = left, right, value
-        self.weights, self.depth = weights, depth
-
-    @classmethod
-    def from_saved_model(cls, spark: SparkSession, model_path: str) -> "TreeEnsemble":
-        """Read the trees of a stored pipeline whose last stage is a boosted regressor."""
-        stages = spark.read.text(f"{model_path}/metadata").first()[0]
-        uids = json.loads(stages)["paramMap"]["stageUids"]
-        stage_dir = f"{model_path}/stages/{len(uids) - 1}_{uids[-1]}"
-        nodes = (spark.read.parquet(f"{stage_dir}/data")
-                 .select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild",
-                         "nodeData.rightChild", "nodeData.split.featureIndex",
-                         F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"))
-                 .toPandas())
-        # Stored as (tree id, tree metadata, tree weight) without field names.
-        raw_meta = spark.read.parquet(f"{stage_dir}/treesMetadata")
-        first, _, last = raw_meta.columns[:3]
-        meta = raw_meta.select(F.col(first).alias("treeID"), F.col(last).alias("weights")).toPandas()
-        n_trees = int(meta["treeID"].max()) + 1
-        width = int(nodes["id"].max()) + 1
-        feature = np.zeros((n_trees, width), dtype=np.int64)
-        threshold = np.zeros((n_trees, width))
-        left = np.full((n_trees, width), -1, dtype=np.int64)
-        right = np.full((n_trees, width), -1, dtype=np.int64)
-        value = np.zeros((n_trees, width))
-        t, i = nodes["treeID"].to_numpy(), nodes["id"].to_numpy()
-        feature[t, i] = nodes["featureIndex"].fillna(0).astype(np.int64).to_numpy()
-        threshold[t, i] = nodes["threshold"].fillna(0.0).to_numpy()
-        left[t, i] = nodes["leftChild"].to_numpy()
-        right[t, i] = nodes["rightChild"].to_numpy()
-        value[t, i] = nodes["prediction"].to_numpy()
-        weights = np.zeros(n_trees)
-        weights[meta["treeID"].to_numpy()] = meta["weights"].to_numpy()
-        depth = int(np.ceil(np.log2(width + 1))) + 1
-        return cls(feature, threshold, left, right, value, weights, depth)
-
-    def predict(self, X: np.ndarray) -> np.ndarray:
-        """Weighted sum of the trees' leaf values for each row of ``X``."""
-        n_trees = self.feature.shape[0]
-        rows = np.arange(X.shape[0])
-        node = np.zeros((n_trees, X.shape[0]), dtype=np.int64)
-        tree = np.arange(n_trees)[:, None]
-        for _ in range(self.depth + 1):
-            lft = self.left[tree, node]
-            internal = lft >= 0
-            if not internal.any():
-                break
-            go_left = X[rows[None, :], self.feature[tree, node]] <= self.threshold[tree, node]
-            node = np.where(internal, np.where(go_left, lft, self.right[tree, node]), node)
-        return (self.weights[:, None] * self.value[tree, node]).sum(axis=0)
-
-
-# ------------------------------------------------------------ recursion
-
-
-def step_features(zone: np.ndarray, calendar_row: np.ndarray, history: np.ndarray) -> np.ndarray:
-    """The fifteen features of the next hour for every zone, from its last 168 values."""
-    last24 = history[:, -24:]
-    return np.column_stack([
-        zone,
-        np.repeat(calendar_row[None, :], len(zone), axis=0),
-        history[:, -1], history[:, -24], history[:, -168],
-        last24.mean(axis=1), history[:, -168:].mean(axis=1), last24.std(axis=1, ddof=1),
-    ])
-
-
-def recurse(zone: np.ndarray, history: np.ndarray, calendar: np.ndarray, scorer: Callable) -> tuple:
-    """Run ``len(calendar)`` steps; returns (features per step, predictions per step)."""
-    feats, preds = [], []
-    h = history.astype("float64")
-    for step in range(calendar.shape[0]):
-        X = step_features(zone.astype("float64"), calendar[step], h)
-        y = np.asarray(scorer(X), dtype="float64")
-        feats.append(X)
-        preds.append(y)
-        h = np.concatenate([h[:, 1:], y[:, None]], axis=1)
-    return feats, preds
-
-
-def future_calendar(spark: SparkSession, last: datetime, holidays: DataFrame, horizon: int = HORIZON) -> pd.DataFrame:
-    """Calendar parts and holiday flag of the ``horizon`` hours after ``last``; one row per step."""
-    steps = spark.range(1, horizon + 1).select(
-        F.col("id").cast("int").alias("step"),
-        F.timestamp_add("HOUR", F.col("id"), ntz_literal(last)).alias("pickup_datetime"))
-    cal = flag_holidays(steps.select("*", *calendar_parts("pickup_datetime")), holidays)
-    return cal.orderBy("step").toPandas()
-
-
-def recursive_forecast(spark: SparkSession, fact: DataFrame, holidays: DataFrame, scorer_factory: Callable,
-                       horizon: int = HORIZON, last: datetime | None = None) -> DataFrame:
-    """Week-ahead recursive forecast of every zone of ``fact`` from hour ``last`` (default: global last).
-
-    ``scorer_factory`` is called once per Python worker batch and returns a
-    function mapping a feature matrix (rows x 15, in ``FEATURES`` order) to
-    predictions. A zone with fewer than 168 hours of history is an error.
+def origin_states(fact: DataFrame, cutoffs: list[datetime]) -> DataFrame:
+    """One row per origin and zone: ``origin`` (position in ``cutoffs``), ``zone_id``, ``n`` and ``history``.
+
+    ``history`` holds the values of the ``HORIZON`` hours before the cutoff, oldest first.
+    """
+    past = fact.where((F.col("pickup_datetime") < ntz_literal(max(cutoffs)))
+                      & (F.col("pickup_datetime") >= ntz_literal(min(cutoffs) - timedelta(hours=HORIZON))))
+    seen_by = F.array(*[F.when((F.col("pickup_datetime") < ntz_literal(c))
+                               & (F.col("pickup_datetime") >= ntz_literal(c - timedelta(hours=HORIZON))), i) for i, c in enumerate(cutoffs)])
+    rows = past.select(F.explode(F.array_compact(seen_by)).alias("origin"), "zone_id", "pickup_datetime", "trip_count")
+    pairs = rows.groupBy("origin", "zone_id").agg(F.sort_array(F.collect_list(F.struct("pickup_datetime", "trip_count"))).alias("pairs"))
+    return pairs.select("origin", F.coalesce("zone_id", F.lit(NO_ZONE)).alias("zone_id"), F.size("pairs").alias("n"),
+                        F.col("pairs.trip_count").cast("array<double>").alias("history"))
+
+
+def _calendar(holidays: DataFrame, cutoffs: list[datetime], horizon: int) -> pd.DataFrame:
+    """Calendar parts and holiday flag of each forecast hour, in order of origin and step."""
+    spark = holidays.sparkSession
+    origins = spark.createDataFrame([(i, c) for i, c in enumerate(cutoffs)], "origin int, cutoff timestamp_ntz")
+    steps = origins.select("origin", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("step"), "cutoff").select(
+        "origin", "step", F.timestamp_add("HOUR", F.col("step"), F.col("cutoff")).alias("pickup_datetime"))
+    return flag_holidays(steps.select("*", *calendar_parts("pickup_datetime")), holidays).orderBy("origin", "step").toPandas()
+
+
+def forecast_from(fact: DataFrame, holidays: DataFrame, score: Callable[[np.ndarray], np.ndarray],
+                  cutoffs: list[datetime], horizon: int = HORIZON) -> DataFrame:
+    """Forecast ``horizon`` hours from each of ``cutoffs``, the first forecast hours, for every zone.
+
+    Only panel rows before a cutoff count as its history. ``score`` maps feature rows (in the order of
+    ``FEATURES``) to predictions. Returns ``origin``, the position in ``cutoffs``, and ``FORECAST_COLUMNS``.
+    A zone with fewer than 168 hours of history is an error.
     """
+    spark = fact.sparkSession
     ship_package(spark)
-    if last is None:
-        last = fact.agg(F.max("pickup_datetime")).first()[0]
-    history = fact.where(F.col("pickup_datetime") <= ntz_literal(last))
-    state = tail_state(history, HORIZON)
-    cal = future_calendar(spark, last, holidays, horizon)
-    cal_matrix = cal[CALENDAR].to_numpy(dtype="float64")
-    cal_times = cal["pickup_datetime"].to_numpy()
-
-    def run(batches):
-        scorer = scorer_factory()
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            short = pdf[pdf["n"] < HORIZON]
+    calendar = _calendar(holidays, cutoffs, horizon)
+    parts = calendar[CALENDAR].to_numpy(dtype="float64").reshape(len(cutoffs), horizon, -1)
+    hours = calendar["pickup_datetime"].to_numpy().reshape(len(cutoffs), horizon)
+
+    def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for states in batches:
+            short = states[states["n"] < HORIZON]
             if len(short):
-                z = short["zone_id"].iloc[0]
-                raise ValueError(f"zone {z} has {int(short['n'].iloc[0])} hours of history; "
+                raise ValueError(f"zone {short['zone_id'].iloc[0]} has {short['n'].iloc[0]} hours of history; "
                                  f"a recursive forecast needs {HORIZON}")
-            zones = pdf["zone_id"].to_numpy()
-            hist = np.stack([np.asarray(h, dtype="float64")[-HORIZON:] for h in pdf["history"]])
-            feats, preds = recurse(zones, hist, cal_matrix, scorer)
-            frames = []
-            for step, (X, y) in enumerate(zip(feats, preds)):
-                out = pd.DataFrame(X[:, 1:], columns=FEATURES[1:])
-                out.insert(0, "pickup_datetime", cal_times[step])
-                out.insert(0, "zone_id", zones.astype("int64"))
-                out["trip_count"] = y
-                frames.append(out)
-            result = pd.concat(frames, ignore_index=True)
-            for c in CALENDAR:
-                result[c] = result[c].astype("int32")
-            yield result[FORECAST_COLUMNS]
-
-    schema = ("zone_id long, pickup_datetime timestamp_ntz, hour int, dayofweek int, dayofmonth int, month int, "
-              "quarter int, year int, dayofyear int, is_holiday int, lag_1 double, lag_24 double, lag_168 double, "
-              "rolling_avg_24h double, rolling_avg_7d double, rolling_std_24h double, trip_count double")
+            if states.empty:
+                continue
+            origin, zone = states["origin"].to_numpy(), states["zone_id"].to_numpy()
+            history = np.stack(states["history"].to_list())
+            for step in range(horizon):
+                features = next_features(zone, parts[origin, step], history)
+                predicted = score(features)
+                out = pd.DataFrame(features[:, 1:], columns=FEATURES[1:]).astype({c: "int32" for c in CALENDAR})
+                yield out.assign(origin=origin, zone_id=zone, pickup_datetime=hours[origin, step], trip_count=predicted)[
+                    ["origin", *FORECAST_COLUMNS]]
+                history = np.column_stack([history[:, 1:], predicted])
+
     # With a stated number of partitions, Spark does not merge this small table into one task.
-    spread = state.select(F.coalesce("zone_id", F.lit(NO_ZONE)).alias("zone_id"), "n", "history").repartition(
-        spark.sparkContext.defaultParallelism, "zone_id")
-    return spread.mapInPandas(run, schema).withColumn("zone_id", F.nullif("zone_id", F.lit(NO_ZONE)))
+    states = origin_states(fact, cutoffs).repartition(spark.sparkContext.defaultParallelism, "origin", "zone_id")
+    return states.mapInPandas(advance, _SCHEMA).withColumn("zone_id", F.nullif("zone_id", F.lit(NO_ZONE)))
 
 
-def ensemble_scorer(spark: SparkSession, model_path: str) -> Callable:
-    """A scorer factory over the trees of a stored model, broadcast once to the workers."""
-    ensemble = TreeEnsemble.from_saved_model(spark, model_path)
-    shared = spark.sparkContext.broadcast(ensemble)
-    return lambda: shared.value.predict
+def recursive_forecast(fact: DataFrame, holidays: DataFrame, score: Callable[[np.ndarray], np.ndarray],
+                       horizon: int = HORIZON) -> DataFrame:
+    """Forecast of every zone for the hours after the panel's last one."""
+    return forecast_from(fact, holidays, score, [last_hour(fact) + timedelta(hours=1)], horizon).drop("origin")

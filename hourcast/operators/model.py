@@ -1,10 +1,7 @@
-"""Gradient-boosted demand models with MLlib: fit, score, evaluate, tune.
+"""Demand models over all zones: fit, store, score, evaluate and tune.
 
-One model is fitted over all zones. The training rows are the feature
-table (zones x hours), so their number is set by the hour range and the zone
-count, not by the trip volume. Features are assembled once and cached, and
-the trees are grown by MLlib across the executors; only the fitted trees
-reach the driver.
+The training rows are the feature table (zones x hours), so their number is set by the hour range and
+the zone count, not by the trip volume. A fitted model is a small table of tree nodes.
 """
 
 from __future__ import annotations
@@ -14,81 +11,57 @@ import itertools
 import json
 import random
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import asdict
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.operators.boosting import BinnedTable, BoostSettings, Forest, bin_table, fold_errors
 from hourcast.operators.features import FEATURES, NO_ZONE
 from hourcast.operators.panel import ntz_literal
+from hourcast.session import ship_package
 from hourcast.sources.layer_store import commit_run, committed_run
 
 TARGET = "trip_count"
 
-
-@dataclass(frozen=True)
-class BoostSettings:
-    """Boosted-tree settings; ``feature_sample`` is the share of features tried per split."""
-
-    trees: int = 400
-    learning_rate: float = 0.1
-    max_depth: int = 8
-    row_sample: float = 1.0
-    feature_sample: float = 1.0
-    min_leaf: int = 1
-    max_bins: int = 300
-    seed: int = 7
-
-
-# Named presets: the libraries' defaults, the production model and the tuned model.
+# Named presets: the libraries' defaults, the production model and the tuned model. Trees bounded by depth
+# alone may have a leaf for every path.
 PRESETS = {
-    "default": BoostSettings(trees=100, learning_rate=0.3, max_depth=6),
-    "production": BoostSettings(trees=400, learning_rate=0.1, max_depth=8, row_sample=0.8,
+    "default": BoostSettings(trees=100, learning_rate=0.3, leaves=2**6, max_depth=6),
+    "production": BoostSettings(trees=400, learning_rate=0.1, leaves=50, max_depth=8, row_sample=0.8,
                                 feature_sample=0.8, min_leaf=30),
-    "tuned": BoostSettings(trees=600, learning_rate=0.03, max_depth=10, row_sample=0.7,
-                           feature_sample=0.9, min_leaf=3),
+    "tuned": BoostSettings(trees=600, learning_rate=0.03, leaves=2**10, max_depth=10, row_sample=0.7,
+                           feature_sample=0.9, min_leaf=3, min_gain=0.3),
 }
 
 
-def _numbered(df: DataFrame) -> DataFrame:
-    return df.withColumn("zone_id", F.coalesce("zone_id", F.lit(NO_ZONE)))
+def numbered_zones() -> Column:
+    """The zone as a feature; rows without a zone count as zone ``NO_ZONE``."""
+    return F.coalesce("zone_id", F.lit(NO_ZONE)).alias("zone_id")
 
 
-def assemble(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Feature vector column from the fifteen features; rows without a zone count as zone ``NO_ZONE``."""
-    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip").transform(_numbered(df))
+def drop_incomplete(rows: DataFrame) -> DataFrame:
+    """Training rows whose features and target all exist."""
+    return rows.select(numbered_zones(), *[c for c in rows.columns if c != "zone_id"]).dropna(subset=[*FEATURES, TARGET])
 
 
-def regressor(settings: BoostSettings) -> GBTRegressor:
-    strategy = "all" if settings.feature_sample >= 1.0 else str(settings.feature_sample)
-    return GBTRegressor(
-        featuresCol="features", labelCol=TARGET, predictionCol="prediction", lossType="squared",
-        maxIter=settings.trees, stepSize=settings.learning_rate, maxDepth=settings.max_depth,
-        subsamplingRate=settings.row_sample, featureSubsetStrategy=strategy,
-        minInstancesPerNode=settings.min_leaf, maxBins=settings.max_bins, seed=settings.seed,
-        cacheNodeIds=False, maxMemoryInMB=1024,
-    )
+def training_table(rows: DataFrame, fold: str | None = None) -> BinnedTable:
+    """Complete training rows, binned once for any number of fits."""
+    return bin_table(drop_incomplete(rows), FEATURES, TARGET, fold)
 
 
-def fit(train: DataFrame, settings: BoostSettings) -> PipelineModel:
-    """Fit one squared-error boosted model; the assembled rows are cached for the fit."""
-    data = assemble(train).select("features", TARGET).cache()
-    try:
-        gbt = regressor(settings).fit(data)
-    finally:
-        data.unpersist()
-    return PipelineModel(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip"),
-                                 gbt])
+def predict(forest: Forest, df: DataFrame) -> DataFrame:
+    """Rows of ``df`` plus a ``prediction`` column, neither rounded nor clipped."""
+    ship_package(df.sparkSession)
 
+    @F.pandas_udf("double")
+    def score(*columns: pd.Series) -> pd.Series:
+        return pd.Series(forest.predict(pd.concat(columns, axis=1).to_numpy(dtype="float64")))
 
-def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Rows of ``df`` plus a ``prediction`` column."""
-    return model.transform(_numbered(df)).drop("features").withColumn("zone_id", F.nullif("zone_id", F.lit(NO_ZONE)))
+    return df.withColumn("prediction", score(numbered_zones(), *FEATURES[1:]))
 
 
 def errors(scored: DataFrame, actual: str = TARGET, predicted: str = "prediction", by: list[str] | None = None) -> DataFrame:
@@ -104,11 +77,9 @@ def time_split(df: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     return df.where(F.col("pickup_datetime") < c), df.where(F.col("pickup_datetime") >= c)
 
 
-def feature_importance(model: PipelineModel, features: list[str] = FEATURES) -> list[tuple[str, float]]:
-    """Split-gain importance per feature, normalised to sum to 1."""
-    imp = model.stages[-1].featureImportances.toArray()
-    total = float(imp.sum()) or 1.0
-    return [(f, float(v) / total) for f, v in zip(features, imp)]
+def feature_importance(forest: Forest) -> list[tuple[str, float]]:
+    """Split-gain importance of each feature, summing to 1; largest first, ties by name."""
+    return sorted(zip(FEATURES, forest.importance(len(FEATURES)).tolist(), strict=True), key=lambda p: (-p[1], p[0]))
 
 
 # ------------------------------------------------------------ model store
@@ -119,31 +90,33 @@ def settings_key(settings: BoostSettings, extra: dict) -> str:
     return hashlib.sha256(blob.encode()).hexdigest()[:20]
 
 
-def load_or_fit(spark: SparkSession, store: str, key: str, train_fn) -> tuple[PipelineModel, str, bool]:
-    """The stored model for ``key`` under ``store``, fitting and storing it when absent.
+def load_or_fit(spark: SparkSession, store: str, keys: list[str], fit: Callable[[list[int]], DataFrame]) -> list[DataFrame]:
+    """The stored model of each key under ``store``; absent ones are fitted together and stored.
 
-    Each key names one set of inputs and settings, so a newer model for newer
-    inputs sits beside older ones; readers always ask for the key of their
-    inputs. A save that was cut off has no commit marker and is never read.
+    ``fit`` gets the positions of the absent keys and returns their trees with the column ``model``, counted
+    from 0. Each key names one set of inputs and settings, so a newer model for newer inputs sits
+    beside older ones. A save that was cut off has no commit marker and is never read.
     """
-    base = f"{store.rstrip('/')}/{key}"
-    run = committed_run(spark, base)
-    fresh = run is None
-    if fresh:
-        run = f"{base}/{uuid.uuid4().hex}"
-        train_fn().write().save(f"{run}/model")
-        commit_run(spark, run)
-    return PipelineModel.load(f"{run}/model"), f"{run}/model", fresh
+    absent = [i for i, key in enumerate(keys) if committed_run(spark, f"{store}/{key}") is None]
+    if absent:
+        folder = f"{store}/fits/{uuid.uuid4().hex}"
+        fit(absent).write.parquet(folder)
+        fitted = spark.read.parquet(folder)
+        for position, i in enumerate(absent):
+            run = f"{store}/{keys[i]}/{uuid.uuid4().hex}"
+            fitted.where(F.col("model") == position).drop("model").coalesce(1).write.parquet(f"{run}/model")
+            commit_run(spark, run)
+    return [spark.read.parquet(f"{committed_run(spark, f'{store}/{key}')}/model") for key in keys]
 
 
 # ------------------------------------------------------------ search
 
 
-def search_space(trees=(200, 400), rates=(0.03, 0.05, 0.1), depths=(8, 12), leaves=(20, 30),
+def search_space(trees=(200, 400), rates=(0.03, 0.05, 0.1), leaves=(31, 50), depths=(8, -1), smallest=(20, 30),
                  row_sample: float = 0.8, feature_sample: float = 0.8) -> list[BoostSettings]:
-    return [BoostSettings(trees=t, learning_rate=r, max_depth=d, min_leaf=m,
+    return [BoostSettings(trees=t, learning_rate=r, leaves=n, max_depth=d, min_leaf=m,
                           row_sample=row_sample, feature_sample=feature_sample)
-            for t, r, d, m in itertools.product(trees, rates, depths, leaves)]
+            for t, r, n, d, m in itertools.product(trees, rates, leaves, depths, smallest)]
 
 
 def draw_settings(space: list[BoostSettings], n: int, seed: int = 7) -> list[BoostSettings]:
@@ -159,31 +132,11 @@ def time_blocks(train: DataFrame, folds: int = 3) -> DataFrame:
     return train.withColumn("fold", F.least(F.floor(offset * F.lit(folds) / F.lit(span)), F.lit(folds - 1)).cast("int"))
 
 
-def cross_validate(train: DataFrame, candidates: list[BoostSettings], folds: int = 3,
-                   parallelism: int = 2) -> list[tuple[BoostSettings, float]]:
-    """Mean hold-out RMSE over time-blocked folds for every candidate.
-
-    The assembled rows are cached once and shared by all fits; fits run a
-    few at a time from driver threads so the cluster stays busy between the
-    short jobs of tree growing.
-    """
-    blocked = assemble(time_blocks(train, folds)).select("features", TARGET, "fold").cache()
-    blocked.count()
-
-    def score(settings: BoostSettings) -> float:
-        rmses = []
-        for k in range(folds):
-            fitted = regressor(settings).fit(blocked.where(F.col("fold") != k))
-            scored = fitted.transform(blocked.where(F.col("fold") == k))
-            rmses.append(errors(scored).first()["rmse"])
-        return float(sum(rmses) / len(rmses))
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            scores = list(pool.map(score, candidates))
-    finally:
-        blocked.unpersist()
-    return list(zip(candidates, scores))
+def cross_validate(train: DataFrame, candidates: list[BoostSettings], folds: int = 3) -> list[tuple[BoostSettings, float]]:
+    """Mean hold-out RMSE over time-blocked folds for every candidate; all fits share one binned table."""
+    table = training_table(time_blocks(train, folds), "fold")
+    means = fold_errors(table, candidates, folds).groupBy("candidate").agg(F.avg("rmse").alias("rmse")).collect()
+    return [(candidates[row["candidate"]], row["rmse"]) for row in sorted(means)]
 
 
 def best_setting(results: list[tuple[BoostSettings, float]]) -> BoostSettings:
@@ -192,7 +145,7 @@ def best_setting(results: list[tuple[BoostSettings, float]]) -> BoostSettings:
 
 
 __all__ = [
-    "BoostSettings", "PRESETS", "assemble", "best_setting", "cross_validate", "draw_settings", "errors",
-    "feature_importance", "fit", "load_or_fit", "predict", "search_space",
-    "settings_key", "time_blocks", "time_split",
+    "BoostSettings", "Forest", "PRESETS", "best_setting", "cross_validate", "draw_settings", "drop_incomplete", "errors",
+    "feature_importance", "load_or_fit", "numbered_zones", "predict", "search_space",
+    "settings_key", "time_blocks", "time_split", "training_table",
 ]

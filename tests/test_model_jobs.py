@@ -23,7 +23,7 @@ def tiny_presets(monkeypatch):
     monkeypatch.setitem(model.PRESETS, "tuned", model.BoostSettings(trees=5, learning_rate=0.1, max_depth=3,
                                                                      row_sample=0.7, feature_sample=0.9, min_leaf=3))
     monkeypatch.setattr(models, "SEARCH_DRAWS", 2)
-    space = model.search_space(trees=(2, 3), rates=(0.1,), depths=(2,), leaves=(5,))
+    space = model.search_space(trees=(2, 3), rates=(0.1,), leaves=(4,), depths=(2,), smallest=(5,))
     monkeypatch.setattr(model, "search_space", lambda: space)
 
 
@@ -66,6 +66,25 @@ def test_forecast_jobs_cover_every_zone_and_step(spark, sf001, tiny_presets):
     assert bt.where(F.col("actual").isNull()).count() == 0
 
 
+def test_retraining_releases_the_better_model(spark, sf001, tiny_presets):
+    rows = models.retrain_model(spark, sf001).toPandas().set_index("model")
+    assert rows["released"].sum() == 1 and rows["test_rows"].nunique() == 1
+    assert rows["released"].idxmax() == rows["rmse"].idxmin()
+    assert rows.loc["current", "train_rows"] < rows.loc["challenger", "train_rows"]
+    assert models.read_released(spark, models.released(spark, "retrained_model")).count() > 4
+
+
+def test_accuracy_over_past_weeks(spark, sf001, tiny_presets):
+    out = models.model_forecast_accuracy(spark, sf001).toPandas()
+    fact = layers.stored_panel(spark, sf001)
+    first = fact.where("pickup_datetime >= '2024-06-01' and pickup_datetime < '2024-06-08'").groupBy("zone_id").agg(
+        F.sum("trip_count").alias("n")).toPandas()
+    assert len(out) == out["cutoff"].nunique() * fact.select("zone_id").distinct().count()
+    week = out[out["cutoff"] == out["cutoff"].min()].merge(first, on="zone_id")
+    assert len(week) and (week["actual_trips"] == week["n"]).all()
+    assert (out["bias"].abs() <= out["mae"] + 1e-12).all() and (out["mae"] <= out["rmse"] + 1e-12).all()
+
+
 def test_search_marks_one_best_setting(spark, sf001, tiny_presets):
     out = models.tune_model_search(spark, sf001).toPandas()
     assert len(out) == 2 and out["is_best"].sum() == 1

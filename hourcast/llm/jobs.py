@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import bpe, factors, line_rules, minhash, mixing, records, suffixes, surrogates, toxicity, vectors
+from hourcast.llm import (
+    bpe, factors, line_rules, minhash, mixing, records, resampling, search, suffixes, surrogates, toxicity, url_reputation, vectors)
 from hourcast.sources import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+# Hosts and paths that are decided by hand: (verdict, host, start of the path).
+URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
 
 def tokenizer_text(folder: str | None = None) -> str:
@@ -89,3 +92,30 @@ def repeated_strings_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without 100-byte strings that start earlier in the corpus."""
     return suffixes.without_repeated_strings(read_table(spark, source_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def search_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.ranked_search(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page by its address.
+
+    The last number in a page's path is the id of the document taken from it. Where that document has labels, the page
+    counts as good if its quality is good and it is not toxic.
+    """
+    pages, labels = read_table(spark, source_dir, "pages"), read_table(spark, source_dir, "labels")
+    path = url_reputation.host_and_path(F.col("url"))[1]
+    taken = pages.select("url", F.regexp_extract(path, r"(\d{1,18})\D*$", 1).try_cast("long").alias("doc_id"))
+    good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")
+    outcomes = taken.join(labels.select("doc_id", good.alias("good")), "doc_id").select("url", "good")
+    return url_reputation.judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).select(
+        "row.page_id", "host", "path", "rule", "verdict", "reputation", "upper")
+
+
+def target_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw the tenth of all documents that resembles the benchmark texts."""
+    docs, target = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+    weighted = resampling.importance(docs, target).select("row.doc_id", "n_words", "n_features", "weight")
+    return resampling.draw(weighted, "doc_id", percent=10).select("doc_id", "n_features", "weight", "score", "rank")

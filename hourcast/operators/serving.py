@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.operators.panel import ntz_literal
+from hourcast.operators.series import recent_history
 
 
 def forecast_view(forecast: DataFrame, zones: DataFrame, ts: str = "pickup_datetime",
@@ -136,3 +137,31 @@ def answer_requests(view: DataFrame, requests: DataFrame) -> DataFrame:
     return (matched.where(keep)
             .groupBy("request_id", "borough")
             .agg(F.sum("hours").cast("bigint").alias("hours"), F.sum("demand").cast("bigint").alias("total_demand")))
+
+
+def demand_trend(fact: DataFrame, forecast: DataFrame, zones: DataFrame, last: datetime) -> DataFrame:
+    """How each listed zone's forecast week compares with the week of actual demand up to ``last``.
+
+    ``forecast`` has ``zone_id`` and ``predicted`` for every hour of the week after ``last``. Zones missing from the lookup drop out.
+    """
+    week = recent_history(fact, last).groupBy("zone_id").agg(F.sum("trip_count").alias("last_week_demand"))
+    ahead = forecast.groupBy("zone_id").agg(F.sum(F.col("predicted").cast("double")).alias("forecast_demand"))
+    names = zones.select(F.col("LocationID").cast("bigint").alias("zone_id"), F.col("Zone").alias("zone_name"))
+    change = F.col("forecast_demand") - F.col("last_week_demand")
+    trend = F.when(change > 0, "up").when(change < 0, "down").otherwise("flat")
+    return week.join(ahead, "zone_id").join(names, "zone_id").select(
+        "zone_id", "zone_name", "last_week_demand", "forecast_demand", change.alias("change"),
+        (change / F.nullif(F.col("last_week_demand"), F.lit(0))).alias("change_ratio"), trend.alias("trend"))
+
+
+def coverage(forecast: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row: how much forecast demand belongs to zones that the lookup lists, and which zones it lacks."""
+    by_zone = forecast.groupBy("zone_id").agg(F.sum("predicted").alias("demand"))
+    listed = zones.select(F.col("LocationID").cast("bigint").alias("zone_id"), F.lit(True).alias("listed")).distinct()
+    rows = by_zone.join(listed, "zone_id", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
+    shown = F.coalesce(F.sum(F.when(F.col("listed"), F.col("demand"))), F.lit(0))
+    total = F.coalesce(F.sum("demand"), F.lit(0))
+    return rows.agg(
+        F.count(F.lit(1)).alias("zones"), F.count_if("listed").alias("shown_zones"), total.alias("forecast_demand"),
+        shown.alias("shown_demand"), (total - shown).alias("missing_demand"),
+        F.sort_array(F.collect_set(F.when(~F.col("listed"), F.col("zone_id")))).alias("missing_zone_ids"))

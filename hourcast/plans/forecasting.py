@@ -96,3 +96,14 @@ def dashboard_requests_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast demand per borough for every saved dashboard request."""
     return serving.answer_requests(stand_in_view(spark, source_dir),
                                    read_table(spark, source_dir, "dashboard_requests"))
+
+
+def zone_demand_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of each zone's demand from the last actual week to the fed-back baseline forecast."""
+    fact = stored_panel(spark, source_dir)
+    return serving.demand_trend(fact, series.recursive_seasonal_blend(fact), read_table(spark, source_dir, "zone_lookup"), series.last_hour(fact))
+
+
+def dashboard_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast demand that never reaches the dashboard because its zone is missing from the zone lookup."""
+    return serving.coverage(series.seasonal_naive_forecast(stored_panel(spark, source_dir)), read_table(spark, source_dir, "zone_lookup"))

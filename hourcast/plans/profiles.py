@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.operators import curate, profile
+from hourcast.operators import anomalies, curate, flows, profile
 from hourcast.plans.layers import cleaned_trips_plan, curated_trips_plan, holidays_plan, stored_panel
 from hourcast.sources import read_table
 
@@ -105,3 +105,18 @@ def holiday_demand_lift(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_demand_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate demand percentiles per zone."""
     return profile.approx_demand_quantiles(stored_panel(spark, source_dir))
+
+
+def zone_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip flows between pickup and drop-off zones with mean distance and duration."""
+    return flows.zone_flows(curated_trips_plan(spark, source_dir))
+
+
+def zone_fleet_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cabs leaving and reaching each zone, hour by hour."""
+    return flows.zone_fleet_balance(curated_trips_plan(spark, source_dir))
+
+
+def demand_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone-hours with far more trips than the same hour had in the eight weeks before."""
+    return anomalies.demand_anomalies(stored_panel(spark, source_dir))

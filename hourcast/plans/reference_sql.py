@@ -554,3 +554,42 @@ SELECT zone_id, pickup_hour AS pickup_datetime, count(*) AS trip_count, max(load
 FROM cleaned GROUP BY zone_id, pickup_hour""")
 
 REFRESH_LAYERS_SQL = HOURLY_FEATURES_SQL
+
+ZONE_FLOWS_SQL = _with(_BASE, """
+SELECT pickup_location_id AS pickup_zone_id, dropoff_location_id AS dropoff_zone_id, count(*) AS trips,
+  count(*) / sum(count(*)) OVER (PARTITION BY pickup_location_id) AS share, avg(trip_distance) AS mean_distance,
+  avg(date_diff('microsecond', pickup_datetime, dropoff_datetime) / 60e6) FILTER (dropoff_datetime >= pickup_datetime) AS mean_minutes
+FROM curated GROUP BY pickup_location_id, dropoff_location_id""")
+
+ZONE_FLEET_BALANCE_SQL = _with(_BASE, """
+SELECT zone_id, hour, count(*) FILTER (leaves) AS departures, count(*) FILTER (NOT leaves) AS arrivals,
+  count(*) FILTER (NOT leaves) - count(*) FILTER (leaves) AS net
+FROM (SELECT pickup_location_id AS zone_id, date_trunc('hour', pickup_datetime) AS hour, true AS leaves FROM curated
+  UNION ALL SELECT dropoff_location_id, date_trunc('hour', dropoff_datetime), false FROM curated)
+WHERE hour IS NOT NULL GROUP BY zone_id, hour""")
+
+# The eight earlier weeks are joined one by one; the limit is compared in whole numbers.
+DEMAND_ANOMALIES_SQL = _with(_PANEL, """
+SELECT f.zone_id, f.pickup_datetime, any_value(f.trip_count) AS trip_count, avg(e.trip_count) AS expected,
+  stddev_samp(e.trip_count) AS deviation, any_value(f.trip_count) - avg(e.trip_count) AS excess
+FROM fact f CROSS JOIN range(1, 9) w(k)
+JOIN fact e ON e.zone_id IS NOT DISTINCT FROM f.zone_id AND e.pickup_datetime = f.pickup_datetime - to_hours(168 * k)
+GROUP BY f.zone_id, f.pickup_datetime
+HAVING count(*) = 8 AND 8 * any_value(f.trip_count) - sum(e.trip_count) > 24
+  AND 7 * (8 * any_value(f.trip_count) - sum(e.trip_count)) ** 2
+    > 72 * (8 * sum(e.trip_count * e.trip_count) - sum(e.trip_count) ** 2)""")
+
+DASHBOARD_COVERAGE_SQL = _with(_PANEL + _NAIVE, """
+SELECT count(*) AS zones, count(*) FILTER (listed) AS shown_zones, sum(demand) AS forecast_demand,
+  COALESCE(sum(demand) FILTER (listed), 0) AS shown_demand, sum(demand) - COALESCE(sum(demand) FILTER (listed), 0) AS missing_demand,
+  COALESCE(list(zone_id ORDER BY zone_id) FILTER (NOT listed AND zone_id IS NOT NULL), []) AS missing_zone_ids
+FROM (SELECT zone_id, sum(predicted) AS demand, COALESCE(zone_id IN (SELECT LocationID FROM zone_lookup), false) AS listed
+  FROM naive GROUP BY zone_id)""")
+
+ZONE_DEMAND_TREND_SQL = RECURSIVE_BASELINE_FORECAST_SQL[:RECURSIVE_BASELINE_FORECAST_SQL.rindex("SELECT b.zone_id, CAST(b.step")] + """,
+ahead AS (SELECT zone_id, sum(predicted) AS forecast_demand FROM blend GROUP BY zone_id),
+week AS (SELECT zone_id, sum(trip_count) AS last_week_demand FROM fact, last_hour WHERE pickup_datetime > hi - INTERVAL 168 HOUR GROUP BY zone_id)
+SELECT zone_id, Zone AS zone_name, last_week_demand, forecast_demand, forecast_demand - last_week_demand AS change,
+  (forecast_demand - last_week_demand) / NULLIF(last_week_demand, 0) AS change_ratio,
+  CASE sign(forecast_demand - last_week_demand) WHEN 1 THEN 'up' WHEN -1 THEN 'down' ELSE 'flat' END AS trend
+FROM week JOIN ahead USING (zone_id) JOIN zone_lookup ON LocationID = zone_id"""

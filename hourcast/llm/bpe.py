@@ -24,7 +24,8 @@ _KINDS[33:127] = _MARK
 _KINDS[48:58] = _DIGIT
 _KINDS[[*range(65, 91), *range(97, 123)]] = _LETTER
 _KINDS[195:225] = _KINDS[228:245] = _WIDE
-REMEMBERED = 2_000_000
+_END = 255
+REMEMBERED = 400_000
 BLOCK = 1 << 20
 TOGETHER = 8192
 _NEVER = np.iinfo(np.int64).max
@@ -89,10 +90,13 @@ class Memo:
         data, offsets = symbols.text_bytes(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        cut = _gaps(data)
-        for found in self.cuts.finditer(data.tobytes()) if self.special else ():
+        # A byte that no text holds ends each of them, so that neighbours cannot affect each other.
+        apart = np.insert(data, offsets[1:], _END)
+        cut = _gaps(apart)
+        for found in self.cuts.finditer(apart.tobytes()) if self.special else ():
             cut[found.start():found.end()] = False
-            cut[[found.start(), *([found.end()] if found.end() < len(data) else [])]] = True
+            cut[[found.start(), found.end()]] = True
+        cut = np.delete(cut, offsets[1:] + np.arange(len(offsets) - 1))
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         first = np.flatnonzero(cut)
         last = np.append(first[1:], len(data))

@@ -140,6 +140,17 @@ def test_tokens_equal_the_library_and_decode(docs, rows, nothing):
     assert bpe.encode_texts(nothing, text).count() == 0
 
 
+def test_neighbouring_texts_keep_their_own_tokens():
+    import pyarrow as pa
+
+    spec = bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
+    library = Tokenizer.from_str(spec)
+    texts = ["x <|endof", "text|> y", "<|endoftext|>", "", "hello  ", "world ", None, " a\n", "\nb", "end 5", "5<|endof", "<|endoftext|>text|>", "c  "]
+    ids, offsets = bpe.ByteBpe(spec).memo().encode(pa.array(texts))
+    got = [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    assert got == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_token_records_round_trip(docs, rows, nothing):
     text = jobs.tokenizer_text()
     library = Tokenizer.from_str(text)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm import symbols
@@ -101,35 +101,33 @@ def _near_others(open_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
         F.col("n") >= MATCHES - COORDINATES // 2).select("node", "component")
 
 
-def _open_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of different components that can still be similar enough.
+def _open_pairs(open_nodes: DataFrame, nodes: DataFrame, postings: DataFrame) -> DataFrame:
+    """Pairs ``(a, b, agreed)`` of different components that collide under a posted value and agree in ``MATCHES`` coordinates.
 
-    With each set's shingles in one order, rarest first, two sets with at least ``c`` common ones
-    share one among the first ``size - c + 1`` of both. Variants of one text that are too far from it
-    differ in that many rare shingles, so they do not meet its whole group again. Each shingle also
-    flips one of 256 bits of its set; two sets differ in at least as many shingles as in bits.
+    Agreements are counted on one byte of each coordinate, which may let a pair too many through but loses none.
+    Of two nodes in different components, at least one lies outside the component that is most frequent
+    under their common value, so one side of the join leaves that component out: a large group of near copies never meets itself.
     """
-    bits = [f"b{i}" for i in range(4)]
-    flips = [F.bit_xor(F.expr(f"if(shiftright(shingle, 6) & 3 = {i}, shiftleft(1L, cast(shingle & 63 as int)), 0L)")).alias(b)
-             for i, b in enumerate(bits)]
-    entries = nodes.join(sets, "node").select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = entries.join(shared, "shingle", "left").groupBy("node").agg(
-        F.first("component").alias("component"), F.first("size").alias("size"), *flips,
-        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked"))
-    least = F.ceil(F.col("size") * percent / 100).cast("int")
-    first = stored(ranked.select("node", "component", "size", *bits, F.posexplode(F.slice("ranked", F.lit(1), F.col("size") - least + 1)).alias("at", "entry"))
-                   .where("entry.n > 1").select("node", "component", "size", *bits, "at", "entry.shingle"), "first_shingles")
-    mixed = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    first = stored(first.join(mixed.select("shingle"), "shingle"), "open_shingles")
-    other = first.select("shingle", F.col("node").alias("b"), F.col("component").alias("other"), *[
-        F.col(c).alias(f"other_{c}") for c in ("size", "at", *bits)])
-    flipped = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"other_{b}"))) for b in bits)
-    common = F.ceil((F.col("size") + F.col("other_size")) * percent / (100 + percent))
-    return first.withColumnRenamed("node", "a").join(other, "shingle").where(
-        (F.col("component") < F.col("other")) & (F.col("at") <= F.col("size") - common)
-        & (F.col("other_at") <= F.col("other_size") - common)
-        & (flipped <= F.col("size") + F.col("other_size") - 2 * common)).select("a", "b").distinct()
+    words = [f"s{i}" for i in range(0, COORDINATES, 8)]
+    packed = [reduce(Column.bitwiseOR, [F.shiftleft(F.col("signature")[i + k].cast("long").bitwiseAND(255), 8 * k) for k in range(8)]).alias(word)
+              for i, word in zip(range(0, COORDINATES, 8), words, strict=True)]
+    entries = stored(postings.select("key", "node").join(open_nodes, "node").join(nodes.select("node", *packed), "node"), "open_postings")
+    each = entries.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = each.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"))
+    entries = entries.join(main.where("groups > 1").select("key", "main"), "key")
+    others = entries.where("component <> main").select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", *words)])
+
+    def differing(word: str) -> Column:
+        """How many of the eight bytes differ: each byte's bits are folded into its lowest one."""
+        bits = F.col(word).bitwiseXOR(F.col(f"other_{word}"))
+        for shift in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        return F.bit_count(bits.bitwiseAND(0x0101010101010101))
+
+    agreed = (COORDINATES - sum(map(differing, words))).alias("agreed")
+    met = entries.join(others, "key").where(F.col("component") != F.col("other_component"))
+    return met.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), agreed).where(
+        F.col("agreed") >= MATCHES).distinct()
 
 
 def _side(sets: DataFrame, column: str, node: str, name: str) -> DataFrame:
@@ -193,9 +191,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Equal sets are one node from the start. Nodes are posted under their signature
     coordinates and tested against the leaders of the posting lists they share with them most
     often. Only nodes that still share a list with another group are then compared, and of those
-    only pairs with a rare shingle in common, so a group of near copies costs a few tests for each
-    member, not one for each pair.
-    Every link is confirmed on the full sets.
+    only pairs of different groups that collide, so a group of near copies costs a few tests for each
+    member, not one for each pair. Every link is confirmed on the full sets. Pairs that agree in fewer than
+    ``MATCHES`` coordinates are not compared, which loses about one in 100,000 links at the similarity limit.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
@@ -225,7 +223,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_nodes = stored(grouped.join(mixed.select("key"), "key").select("node", "component").distinct(), "open_nodes")
     open_nodes = stored(_near_others(open_nodes, nodes), "open_nodes")
-    groups = _joined_groups(links, groups, _alike(_open_pairs(open_nodes, sets, percent), sets), sets, percent)
+    groups = _joined_groups(links, groups, _open_pairs(open_nodes, nodes, postings), sets, percent)
 
     named = nodes.select("node", "first_id").join(groups, "node")
     named = named.join(named.groupBy("component").agg(F.min("first_id").alias("group_id")), "component").select("node", "group_id")

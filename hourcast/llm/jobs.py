@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ def tokenizer_text(folder: str | None = None) -> str:
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
-    """The secret that surrogates depend on, from the setting ``hourcast.surrogate.key``."""
-    return spark.conf.get("hourcast.surrogate.key", "change-me").encode()
+    """The secret that surrogates depend on, from the setting ``hourcast.surrogate.key``.
+
+    Without the setting, each call draws a new secret: nobody can undo the surrogates, but they differ from run to run.
+    """
+    return (spark.conf.get("hourcast.surrogate.key", None) or secrets.token_hex(32)).encode()
 
 
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:

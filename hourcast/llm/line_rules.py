@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.llm.work import whole_row
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 10
@@ -83,7 +85,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("row.text"), F.lit(""))
     lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
         line.alias("text"), F.regexp_count(line, F.lit(SYMBOLS)).alias("symbols")))
-    rows = docs.select(F.struct(*docs.columns).alias("row")).select(
+    rows = docs.select(whole_row(docs)).select(
         "row", words(text).alias("tokens"), lines.alias("lines"))
     filled = F.filter("lines.text", lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = rows.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm.work import stored
+from hourcast.llm.work import stored, whole_row
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -51,7 +51,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
     That draw is a hash of the seed, id and text: reruns agree, and equal rows fare alike.
     Null texts have size 0; documents without a source form a source of their own.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row")).withColumn("size", word_count(F.col("row.text")))
+    rows = docs.select(whole_row(docs)).withColumn("size", word_count(F.col("row.text")))
     targets = stored(source_targets(rows.select("row.source", "size"), weights, most), "source_targets")
     draw = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), F.lit(1 << 52)) / float(1 << 52)
     extra = (draw < F.col("rate") - F.floor("rate")).cast("int")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.line_rules import _named as computed_once
 from hourcast.llm.url_reputation import LOWER, UPPER
-from hourcast.llm.work import stored
+from hourcast.llm.work import stored, whole_row
 
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -80,7 +80,7 @@ def importance(docs: DataFrame, target: DataFrame, longest: int = 1, buckets: in
     own, wanted = _filled(feature_counts(docs, longest, buckets), buckets), _filled(feature_counts(target, longest, buckets), buckets)
     ratio = (wanted + 1.0) * (own.sum() + buckets) / ((own + 1.0) * (wanted.sum() + buckets))
     gains = F.split(F.lit(",".join(str(int(gain)) for gain in np.floor(1000 * np.log(ratio)))), ",").cast("array<long>")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).select("row", _words(F.col("row.text")).alias("words"))
+    rows = docs.select(whole_row(docs)).select("row", _words(F.col("row.text")).alias("words"))
     runs = _runs(F.col("words"), longest)
     total = F.aggregate(runs, F.lit(0).cast("long"), lambda sum_, run: sum_ + F.get(gains, _bucket(run, buckets)))
     counted = rows.select("row", F.size("words").cast("long").alias("n_words"), F.size(runs).cast("long").alias("n_features"), total.alias("total"))

@@ -10,21 +10,21 @@ from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourcast.llm import symbols
-from hourcast.llm.work import map_batches
+from hourcast.llm.work import map_batches, whole_row
 
 ENTITY = re.compile(r"""
-    (?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
+    (?P<email>(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
   | (?P<secret>(?<![A-Za-z0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:sk|pk|ghp|xox[bp])[-_][A-Za-z0-9_-]{16,})(?![A-Za-z0-9]))
   | (?P<labelled>(?<=token\ =\ ")[^"\s]{8,}|(?<=token=)[^"\s]{8,}|(?<=api_key\ =\ ")[^"\s]{8,}|(?<=api_key=)[^"\s]{8,}|(?<=password\ =\ ")[^"\s]{6,}|(?<=password:\ )\S{6,})
   | (?P<account>\b[A-Z]{2}\d{2}(?:\ ?[0-9A-Z]{4}){3,7}(?:\ ?[0-9A-Z]{1,3})?\b)
   | (?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
-  | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))
+  | (?P<card>(?<![\d-])[2-6](?:[ -]?\d){12,18}(?![\d-]))
   | (?P<address6>(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{1,4}){0,6}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:]))
   | (?P<identity>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
-  | (?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)
+  | (?P<phone>(?<![\w.])(?!(?:1[89]|20)\d\d[ .-](?:1[89]|20)\d\d\b)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)
     # With + or 0 in front, in any grouping; a date is none.
     | (?<![\w.+])\+(?:\d{7,15}|\(?\d(?:[ ./()-]{0,3}\d){6,14})(?!\w)
     | (?<![\w.,:/+-])(?!\d\d[./-]\d\d[./-](?:19|20)\d\d)(?:0\d{8,13}|\(?0\d(?:[ ./()-]{0,3}\d){7,12})(?!\w)
@@ -256,6 +256,6 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     permuted within their format and names among names of their length, which rules out
     collisions. Null texts stay null; other columns are untouched.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    kind = rows.schema["row"].dataType.simpleString()
-    return map_batches(rows, partial(_replace, key=key), f"row {kind}, text string, n_replaced long")
+    rows = docs.select(whole_row(docs), "text")
+    schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("n_replaced", T.LongType())])
+    return map_batches(rows, partial(_replace, key=key), schema)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.work import stored
+from hourcast.llm.work import stored, whole_row
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -100,7 +100,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     null or lack ``://`` have an empty host and path and share the reputation of the empty host.
     """
     host, path = host_and_path(F.col("row.url"))
-    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row")).select("row", host.alias("host"), path.alias("path"))
+    rows = pages.select(whole_row(pages)).select("row", host.alias("host"), path.alias("path"))
     judged = outcomes.select(host_and_path(F.col("url"))[0].alias("host"), F.col("good").cast("int").alias("good"))
     known = host_reputation(rows.select("host", F.lit(None).cast("int").alias("good")).unionByName(judged))
     rule, decision = matching_rule(F.col("host"), F.col("path"), rules)

@@ -289,3 +289,20 @@ def test_pipeline_runs_on_irregular_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     result = corpus_pipeline.run(spark, folder)
     assert {"doc_id", "ids", "text"} <= set(result.columns) and result.count() > 500
+
+
+def test_plain_numbers_stay_and_long_runs_take_no_time():
+    import time
+
+    for text in ("In 1914 1918 1939 1945 wars", "ISBN 978-3-16-148410-0", "ISBN 9783161484100 again"):
+        assert surrogates.replace_entities(text, b"key") == (text, 0)
+    start = time.perf_counter()
+    run = "aB3_-x" * 50_000
+    assert surrogates.replace_entities(f"{run} me@example.org", b"key")[1] == 1
+    assert time.perf_counter() - start < 20
+
+
+def test_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "Some words here. " * 9, "en", "a", 3, 4)], "doc_id long, text string, lang string, source string, `a.b` int, `my col` int")
+    for result in (surrogates.with_surrogates(docs, b"key"), mixing.mix_sources(docs), line_rules.quality_report(docs)):
+        assert result.count() == 1

@@ -185,7 +185,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     fewer than ``words`` words has its whole word sequence as only shingle. Null, empty and
     blank texts have none and link with nothing. Returns one row per input row: ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id in the group, null if the group has only
-    null ids), ``text_key`` (``xxhash64`` of the text) and ``kept`` (whether that id is the row's own). Other columns of ``docs`` are
+    null ids), ``text_key`` (``xxhash64`` of the text), ``group_key`` (the same for a whole group, null for texts without words) and
+    ``kept`` (whether that id is the row's own). Other columns of ``docs`` are
     ignored; repeated rows give repeated results.
 
     Equal sets are one node from the start. Nodes are posted under their signature
@@ -226,9 +227,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = _joined_groups(links, groups, _open_pairs(open_nodes, nodes, postings), sets, percent)
 
     named = nodes.select("node", "first_id").join(groups, "node")
-    named = named.join(named.groupBy("component").agg(F.min("first_id").alias("group_id")), "component").select("node", "group_id")
+    named = named.join(named.groupBy("component").agg(F.min("first_id").alias("group_id")), "component").select("node", "component", "group_id")
     own = nodes.select("node", "first_id").join(named, "node", "left").select(
-        "node", F.coalesce("group_id", "first_id").alias("group_id"))
+        "node", F.coalesce("component", "node").alias("group_key"), F.coalesce("group_id", "first_id").alias("group_id"))
     return rows.join(own, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("component_id"), "text_key",
+        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("component_id"), "text_key", "group_key",
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -306,3 +306,10 @@ def test_columns_may_have_any_name(spark):
     docs = spark.createDataFrame([(1, "Some words here. " * 9, "en", "a", 3, 4)], "doc_id long, text string, lang string, source string, `a.b` int, `my col` int")
     for result in (surrogates.with_surrogates(docs, b"key"), mixing.mix_sources(docs), line_rules.quality_report(docs)):
         assert result.count() == 1
+
+
+def test_groups_of_near_copies_without_ids_share_a_key(spark):
+    words = [f"word{i}" for i in range(300)]
+    made = [(None, " ".join(words)), (None, " ".join([*words[:-1], "other"])), (None, "something else"), (None, None)]
+    found = minhash.near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).select("group_key").collect()
+    assert sorted(collections.Counter(row[0] for row in found).values()) == [1, 1, 2]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm import bpe, jobs, line_rules, minhash, mixing, surrogates
-from hourcast.llm.work import stored
+from hourcast.llm.work import stored, whole_row
 from hourcast.sources import read_table
 
 
@@ -25,10 +25,12 @@ def clean_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    kept = minhash.near_duplicates(docs).where("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_text")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    """Keep one document of each group of near duplicates: the one with the smallest id, documents without an id last."""
+    found = minhash.near_duplicates(docs)
+    group = F.coalesce("group_key", F.xxhash64("doc_id", "text_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = found.groupBy(group).agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_text"))
+    rows = docs.select(whole_row(docs), "doc_id", F.xxhash64("text").alias("text_key"))
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_text"))
     return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")
 

@@ -97,12 +97,12 @@ def valid_condition(typed: DataFrame) -> Column:
     return cond
 
 
-def flatten_typed(typed: DataFrame, run_ts: Column | None = None) -> DataFrame:
-    """Apply the validity and file-year rules to typed trips and stamp the run time."""
+def flatten_typed(typed: DataFrame, run_ts: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply the validity and file-year rules to typed trips and stamp the run time; ``keep`` passes through."""
     run_ts = F.localtimestamp() if run_ts is None else run_ts
     return (typed.where(valid_condition(typed))
             .withColumn("update_timestamp", run_ts.cast("timestamp_ntz"))
-            .select(*CURATED_COLUMNS))
+            .select(*CURATED_COLUMNS, *keep))
 
 
 def flatten_trips(records: DataFrame, run_ts: Column | None = None) -> DataFrame:
@@ -122,15 +122,15 @@ def quarantine_trips(records: DataFrame) -> DataFrame:
     return dedupe_lineage(rejected)
 
 
-def clean_trips(curated: DataFrame, run_ts: Column | None = None) -> DataFrame:
-    """Narrow curated trips to zone, wall-clock pickup hour and amounts; filters nothing."""
+def clean_trips(curated: DataFrame, run_ts: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Narrow curated trips to zone, wall-clock pickup hour, amounts and ``keep``; filters nothing."""
     run_ts = F.localtimestamp() if run_ts is None else run_ts
     return curated.select(
         "file_name", "file_row_number",
         F.col("pickup_location_id").alias("zone_id"),
         hour_bucket("pickup_datetime").alias("pickup_hour"),
         "trip_distance", "fare_amount", "total_amount", "load_timestamp",
-        run_ts.cast("timestamp_ntz").alias("update_timestamp"),
+        run_ts.cast("timestamp_ntz").alias("update_timestamp"), *keep,
     )
 
 

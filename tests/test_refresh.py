@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from hourcast.plans import refresh
+from hourcast.operators.model import BoostSettings
+from hourcast.plans import monthly, refresh
 from hourcast.session import local_path, new_run_folder
 
 START = datetime(2024, 1, 1)
@@ -35,23 +37,83 @@ def seed(spark, sf001):
 
 def test_stopped_runs_are_redone(spark, seed, monkeypatch):
     run = local_path(new_run_folder(spark, "refresh_test"))
-    landing, write = f"{run}/landing trips", refresh._write_version
+    landing, write, replace = f"{run}/landing trips", refresh._write_version, refresh.replace_table
 
     def stop_after(table):
         def stopping(df, path, version):
             write(df, path, version)
             if path.endswith(table):
                 raise InterruptedError(table)
+        def stopping_release(df, root):
+            replace(df, root)
+            raise InterruptedError(root)
         monkeypatch.setattr(refresh, "_write_version", stopping)
+        monkeypatch.setattr(refresh, "replace_table", stopping_release if table == "holidays" else replace)
 
-    for name, first, hours in (("trips_2024-01.parquet", 0, 200), ("trips_2024-02.parquet", 190, 30)):
+    # The calendar of the first month lacks the holidays of January, so the second run also has to replace it.
+    partial = seed.where("holiday_date not like '2024/01/%'")
+    for name, first, hours, calendar in (("trips_2024-01.parquet", 0, 200, partial), ("trips_2024-02.parquet", 190, 30, seed)):
         land_month(landing, name, first, hours)
         for table in ("holidays", "counts", "panel", "features"):
             stop_after(table)
             with pytest.raises(InterruptedError):
-                refresh.refresh(spark, landing, f"{run}/stopped", seed)
+                refresh.refresh(spark, landing, f"{run}/stopped", calendar)
         monkeypatch.setattr(refresh, "_write_version", write)
-        refresh.refresh(spark, landing, f"{run}/stopped", seed)
+        monkeypatch.setattr(refresh, "replace_table", replace)
+        refresh.refresh(spark, landing, f"{run}/stopped", calendar)
     refresh.refresh(spark, landing, f"{run}/whole", seed)
     assert stored(spark, f"{run}/stopped") == stored(spark, f"{run}/whole")
     assert "%20" not in spark.read.parquet(f"{run}/whole/raw").first()["file_name"]
+
+
+def test_snapshots_replace_older_versions(spark, seed, monkeypatch):
+    monkeypatch.setattr(refresh, "COMPACT_AFTER", 2)
+    run = local_path(new_run_folder(spark, "refresh_test"))
+    for number, first in enumerate((0, 190, 200), 1):
+        land_month(f"{run}/landing", f"trips_2024-0{number}.parquet", first, 200 if number == 1 else 20)
+        version = refresh.refresh(spark, f"{run}/landing", f"{run}/many", seed)
+    assert refresh._versions(spark, f"{run}/many/snapshots/commits", version) == [version - 1]
+    refresh.refresh(spark, f"{run}/landing", f"{run}/once", seed)
+    expected = stored(spark, f"{run}/once")
+    assert stored(spark, f"{run}/many") == expected
+    # Versions that the snapshot covers are no longer needed by readers.
+    for table in refresh.VALUES:
+        for old in range(version):
+            spark.createDataFrame([], spark.read.parquet(f"{run}/many/{table}/version={old}").schema).write.mode("overwrite").parquet(
+                f"{run}/many/{table}/version={old}")
+    assert stored(spark, f"{run}/many") == expected
+
+
+def test_changed_calendar_shows_without_new_trips(spark, seed):
+    run = local_path(new_run_folder(spark, "refresh_test"))
+    land_month(f"{run}/landing", "trips_2024-01.parquet", 0, 200)
+    version = refresh.refresh(spark, f"{run}/landing", f"{run}/layers", seed)
+    day = "to_date(pickup_datetime) = '2024-01-08'"
+    assert refresh.stored_features(spark, f"{run}/layers").where(day).agg({"is_holiday": "max"}).first()[0] == 0
+    added = seed.limit(1).withColumns({"holiday_date": F.lit("2024/01/08"), "holiday_name": F.lit("Made up for the test")})
+    assert refresh.refresh(spark, f"{run}/landing", f"{run}/layers", seed.unionByName(added)) == version
+    assert refresh.stored_features(spark, f"{run}/layers").where(day).agg({"is_holiday": "min"}).first()[0] == 1
+
+
+def test_monthly_run_replaces_the_forecast_once(spark, seed, monkeypatch):
+    run = local_path(new_run_folder(spark, "monthly_test"))
+    zones = spark.createDataFrame([(1, "North", "A"), (2, "South", "B")], "LocationID int, Zone string, Borough string")
+    small = BoostSettings(trees=3, learning_rate=0.3, leaves=4, max_depth=3, min_leaf=5)
+
+    def month():
+        return monthly.monthly_run(spark, f"{run}/landing", f"{run}/layers", seed, zones, small)
+
+    for name, first, hours, last in (("trips_2024-01.parquet", 0, 260, 259), ("trips_2024-02.parquet", 250, 40, 289)):
+        before = sorted(monthly.published_forecast(spark, f"{run}/layers").collect())
+        land_month(f"{run}/landing", name, first, hours)
+        with monkeypatch.context() as stopped:
+            stopped.setattr(monthly, "publish", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                month()
+        assert sorted(monthly.published_forecast(spark, f"{run}/layers").collect()) == before
+        rows = sorted(month().collect())
+        hours_ahead = [START + timedelta(hours=last + step) for step in range(1, 169)]
+        assert [(r["zone_id"], r["datetime"]) for r in rows] == [(zone, at) for zone in (1, 2) for at in hours_ahead]
+        with monkeypatch.context() as idle:
+            idle.setattr(monthly, "replace_table", lambda *_: 1 / 0)
+            assert sorted(month().collect()) == rows

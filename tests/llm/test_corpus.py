@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -313,3 +314,20 @@ def test_groups_of_near_copies_without_ids_share_a_key(spark):
     made = [(None, " ".join(words)), (None, " ".join([*words[:-1], "other"])), (None, "something else"), (None, None)]
     found = minhash.near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).select("group_key").collect()
     assert sorted(collections.Counter(row[0] for row in found).values()) == [1, 1, 2]
+
+
+def test_near_vectors_meet_across_many_lists(spark):
+    rng = np.random.default_rng(11)
+    base = rng.normal(size=(2000, 64))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    side = rng.normal(size=base.shape)
+    side -= (side * base).sum(1)[:, None] * base
+    side /= np.linalg.norm(side, axis=1)[:, None]
+    # Every second partner lies just within the threshold, the others just outside.
+    cosine = np.where(np.arange(2000) % 2, 0.951, 0.949)[:, None]
+    made = np.concatenate([base, cosine * base + np.sqrt(1 - cosine**2) * side])
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(4000), "embedding": made.tolist()}))
+    found = vectors.near_duplicate_vectors(frame).toPandas().set_index("vec_id")["n_links"]
+    wanted = (made @ made.T >= 0.95).sum(1) - 1
+    got = found.loc[range(4000)].to_numpy()
+    assert (got <= wanted).all() and got.sum() >= 0.99 * wanted.sum() > 0

@@ -177,24 +177,21 @@ def repeated_rows(records: DataFrame) -> DataFrame:
 def file_quality_report(records: DataFrame) -> DataFrame:
     """Per landed file: rows, repeats, valid rows, late rows and pickup range.
 
-    One shuffle on the lineage key collapses copies (counting them), a second,
+    Rows are judged where they are read, so only times and flags are shuffled. One shuffle on the lineage key collapses copies (counting them), a second,
     map-side combined, rolls the distinct rows up per file; a file holding a
     third of all rows is still combined before it is shuffled.
     """
-    source_cols = [f.name for f in TRIP_SOURCE_FIELDS.fields]
-    per_row = (records.groupBy(*LINEAGE_KEY)
-               .agg(F.count(F.lit(1)).alias("copies"),
-                    F.any_value("load_timestamp").alias("load_timestamp"),
-                    *[F.any_value(c).alias(c) for c in source_cols]))
-    typed = typed_trips(per_row, keep=("copies",))
+    typed = typed_trips(records)
     month = F.col("_file_month")
-    late = F.when(month.isNotNull() & F.col("pickup_datetime").isNotNull(),
-                  F.col("pickup_datetime") < month.cast("timestamp_ntz"))
-    return (typed.groupBy("file_name").agg(
+    late = F.when(month.isNotNull(), F.coalesce(F.col("pickup_datetime") < month.cast("timestamp_ntz"), F.lit(False)))
+    judged = typed.select(*LINEAGE_KEY, "pickup_datetime", "load_timestamp", valid_condition(typed).alias("valid"), late.alias("late"))
+    per_row = judged.groupBy(*LINEAGE_KEY).agg(
+        F.count(F.lit(1)).alias("copies"), *[F.any_value(c).alias(c) for c in judged.columns if c not in LINEAGE_KEY])
+    return (per_row.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.count_if(valid_condition(typed)).alias("valid_rows"),
-        F.when(F.max(month.isNotNull()), F.count_if(F.coalesce(late, F.lit(False)))).alias("late_rows"),
+        F.count_if("valid").alias("valid_rows"),
+        F.when(F.count("late") > 0, F.count_if("late")).alias("late_rows"),
         F.min("pickup_datetime").alias("min_pickup"),
         F.max("pickup_datetime").alias("max_pickup"),
         F.max("load_timestamp").alias("load_timestamp"),

@@ -44,3 +44,13 @@ def test_file_name_is_parsed_once_by_the_filter(spark):
     filtered = curate.typed_trips(named).where(curate.valid_condition(raw)).select("pickup_datetime")
     plan = filtered._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace(") == 1
+
+
+def test_raw_rows_are_written_where_they_are_read(spark):
+    run = land_trips(spark, 50)
+    ingest.ingest_landed_files(spark, f"{run}/landing", f"{run}/raw", f"{run}/checkpoint", TRIP_SOURCE_FIELDS)
+    raw = ingest.read_batches(spark, f"{run}/raw", RAW_TRIPS)
+    assert sorted(r["file_row_number"] for r in raw.collect()) == list(range(1, 401))
+    # A shuffle would have mixed the rows of the one file that was read.
+    in_order = [r["file_row_number"] for r in raw.select("file_row_number").collect()]
+    assert in_order == sorted(in_order)

@@ -117,3 +117,13 @@ def test_monthly_run_replaces_the_forecast_once(spark, seed, monkeypatch):
         with monkeypatch.context() as idle:
             idle.setattr(monthly, "replace_table", lambda *_: 1 / 0)
             assert sorted(month().collect()) == rows
+
+
+def test_latest_rows_are_found_without_sorting_the_log(spark):
+    run = new_run_folder(spark, "refresh_test")
+    schema = "zone_id bigint, pickup_datetime timestamp_ntz, trip_count bigint, load_timestamp timestamp_ntz"
+    for version, rows in enumerate(([(1, START, 5, START), (None, START, 2, START)], [(1, START, 6, None)])):
+        refresh._write_version(spark.createDataFrame(rows, schema), f"{run}/counts", version)
+    latest = refresh._latest(spark, run, "counts", 1)
+    assert {tuple(r) for r in latest.collect()} == {(1, START, 6, None), (None, START, 2, START)}
+    assert "SortAggregate" not in latest._jdf.queryExecution().sparkPlan().toString()

@@ -56,3 +56,15 @@ def test_approx_distinct_hours_within_five_percent(spark, sf01):
     joined = got.join(exact, "zone_id").toPandas()
     assert len(joined) == exact.count()
     assert ((joined["approx_hours"] - joined["hours"]).abs() <= 0.05 * joined["hours"]).all()
+
+
+def test_repeats_are_sought_after_the_shuffle(spark):
+    # Rows hardly repeat, so a search in the tasks that read them would hold a whole input split in memory.
+    from hourcast.operators import curate
+    from hourcast.sources.tables import RAW_TRIPS
+
+    raw = spark.createDataFrame([], RAW_TRIPS).repartition(2)
+    for job in (curate.flatten_trips, curate.null_field_probe):
+        plan = job(raw)._jdf.queryExecution().sparkPlan().toString().splitlines()
+        dealt = next(i for i, line in enumerate(plan) if "hashpartitioning(file_name" in line or "RepartitionByExpression" in line or "Exchange hash" in line)
+        assert not any("Aggregate" in line for line in plan[dealt:]), job.__name__

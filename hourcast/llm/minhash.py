@@ -1,4 +1,4 @@
-"""Near-duplicate documents by an inverted join over MinHash signature coordinates."""
+"""Near-duplicate documents by an inverted join over bands of MinHash signature coordinates."""
 
 from __future__ import annotations
 
@@ -14,15 +14,16 @@ from hourcast.llm import symbols
 from hourcast.llm.components import connected_components
 from hourcast.llm.work import map_batches, stored
 
-COORDINATES = 48
-# Two sets of similarity 0.8 agree in 38.4 of 48 coordinates on average, with a deviation
-# of 2.8; fewer than 26 agreements happen once in 100,000 such pairs.
-MATCHES = 26
-LEADERS = 2
-# Pairs of two groups that are compared before all others; the hash remainder has either sign.
-TRIALS = 4
-_SIGNATURE = "doc_id long, text_key long, node long, n_shingles long, signature array<int>"
-_SETS = "doc_id long, node long, signature array<int>, shingles array<long>"
+# Two sets of similarity 0.8 agree in all coordinates of one band with a probability of 0.41,
+# so that three such pairs in a million share none of 24 bands.
+BANDS, WIDTH = 24, 4
+COORDINATES = BANDS * WIDTH
+# Such sets agree in 76.8 of 96 coordinates on average, with a deviation of 3.9.
+MATCHES = 57
+# How often every posting list is compared with a leader before its groups are compared with each other.
+LEADERS = 1
+_SIGNATURE = "doc_id long, text_key long, node long, n_shingles long, bands array<long>"
+_SETS = "doc_id long, node long, bands array<long>, sketch array<long>, shingles array<long>"
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +47,7 @@ def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], words: int, with_sets: bool) -> Iterator[pa.RecordBatch]:
+    """One row a text: its set's id, one key a band and, with the set itself, one byte of each coordinate."""
     factors = symbols.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         for part in symbols.pieces(batch, "text"):
@@ -53,129 +55,94 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int, with_sets: bool)
             size = np.diff(offsets)
             full = np.flatnonzero(size)
             at = offsets[:-1][full]
-            signature = np.zeros((len(full), COORDINATES), np.int32)
+            sketch = np.zeros((len(full), COORDINATES), np.uint8)
+            bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(full), 1))
             node = np.zeros(len(size), np.int64)
             if len(full):
                 for k, factor in enumerate(factors):
-                    least = np.minimum.reduceat(hashes * factor, at)
-                    signature[:, k] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    least = np.minimum.reduceat(hashes * factor, at) >> np.uint64(32)
+                    sketch[:, k] = least & np.uint64(255)
+                    bands[:, k // WIDTH] = symbols.mix(bands[:, k // WIDTH] + least)
                 node[full] = symbols.mix(np.add.reduceat(symbols.mix(hashes), at) + size[full].astype(np.uint64)).view(np.int64)
-            ends = np.concatenate([[0], np.cumsum((size > 0) * COORDINATES)])
-            columns = [part.column("doc_id")] + ([] if with_sets else [part.column("text_key")]) + [pa.array(node, mask=size == 0)]
-            columns += [] if with_sets else [pa.array(size.astype(np.int64))]
-            columns += [symbols.lists(signature.ravel(), ends)]
-            columns += [symbols.lists(hashes.view(np.int64), offsets)] if with_sets else []
-            names = ["doc_id", "node", "signature", "shingles"] if with_sets else [
-                "doc_id", "text_key", "node", "n_shingles", "signature"]
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-
-def _postings(nodes: DataFrame) -> DataFrame:
-    """Each node under its rarest shared coordinate values, as ``(node, key, weight)``.
-
-    Values that no other node has cannot collide. A node with fewer than ``MATCHES`` shared
-    values has no partner; of the others, two that agree in ``MATCHES`` values also agree in
-    one when both skip their ``MATCHES - 1`` most frequent values. The weight tells how common a
-    node's values are; in a group of near copies it is highest for the text that the others resemble.
+            filled = np.concatenate([[0], np.cumsum(size > 0)])
+            columns = {"doc_id": part.column("doc_id")}
+            if not with_sets:
+                columns["text_key"] = part.column("text_key")
+            columns["node"] = pa.array(node, mask=size == 0)
+            if not with_sets:
+                columns["n_shingles"] = pa.array(size.astype(np.int64))
+            columns["bands"] = symbols.lists(bands.view(np.int64).ravel(), filled * BANDS)
+            if with_sets:
+                columns["sketch"] = symbols.lists(sketch.view(np.int64).ravel(), filled * (COORDINATES // 8))
+                columns["shingles"] = symbols.lists(hashes.view(np.int64), offsets)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+def _postings(rows: DataFrame) -> DataFrame:
+    """Each set under those of its bands that another set shares, as ``(node, band, key)``."""
+    entries = rows.where("node is not null").select("node", F.posexplode("bands").alias("band", "key"))
+    shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return entries.join(shared.select("key"), "key", "left_semi").distinct().select("node", "band", "key")
+
+
+def _leaders(postings: DataFrame) -> DataFrame:
+    """The set of each posting list that meets most others in all of its lists, as ``(key, leader)``.
+
+    In a group of near copies this is the text that the others resemble.
     """
-    entries = nodes.select("node", F.posexplode("signature").alias("k", "value")).select(
-        "node", (F.shiftleft(F.col("k").cast("long"), 32) + F.col("value")).alias("key"))
-    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    own = entries.join(shared, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("own"))
-    return own.where(F.size("own") >= MATCHES).select(
-        "node", F.aggregate("own.n", F.lit(0).cast("long"), lambda total, n: total + n).alias("weight"),
-        F.explode(F.slice("own", F.lit(1), F.size("own") - (MATCHES - 1))).alias("entry")
-    ).select("node", "entry.key", "weight")
+    sizes = postings.groupBy("key").agg(F.count("*").alias("n"))
+    weights = postings.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("weight"))
+    return postings.join(weights, "node").groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("leader"))
 
 
-def _near_others(open_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Those open nodes that agree with other components in enough bands of two signature coordinates.
-
-    ``MATCHES`` agreements fill at least ``MATCHES - COORDINATES / 2`` of the bands, while unlike texts with a
-    few common phrases rarely agree in both values of one.
-    """
-    bands = F.array(*[F.xxhash64(F.lit(k), F.col("signature")[k], F.col("signature")[k + 1]) for k in range(0, COORDINATES, 2)])
-    entries = open_nodes.join(nodes.select("node", "signature"), "node").select("node", "component", F.explode(bands).alias("band"))
-    mixed = entries.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return entries.join(mixed.select("band"), "band").groupBy("node", "component").agg(F.count("*").alias("n")).where(
-        F.col("n") >= MATCHES - COORDINATES // 2).select("node", "component")
-
-
-def _open_pairs(open_nodes: DataFrame, nodes: DataFrame, postings: DataFrame) -> DataFrame:
-    """Pairs ``(a, b, agreed)`` of different components that collide under a posted value and agree in ``MATCHES`` coordinates.
-
-    Agreements are counted on one byte of each coordinate, which may let a pair too many through but loses none.
-    Of two nodes in different components, at least one lies outside the component that is most frequent
-    under their common value, so one side of the join leaves that component out: a large group of near copies never meets itself.
-    """
-    words = [f"s{i}" for i in range(0, COORDINATES, 8)]
-    packed = [reduce(Column.bitwiseOR, [F.shiftleft(F.col("signature")[i + k].cast("long").bitwiseAND(255), 8 * k) for k in range(8)]).alias(word)
-              for i, word in zip(range(0, COORDINATES, 8), words, strict=True)]
-    entries = stored(postings.select("key", "node").join(open_nodes, "node").join(nodes.select("node", *packed), "node"), "open_postings")
-    each = entries.groupBy("key", "component").agg(F.count("*").alias("n"))
-    main = each.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"))
-    entries = entries.join(main.where("groups > 1").select("key", "main"), "key")
-    others = entries.where("component <> main").select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", *words)])
-
-    def differing(word: str) -> Column:
-        """How many of the eight bytes differ: each byte's bits are folded into its lowest one."""
-        bits = F.col(word).bitwiseXOR(F.col(f"other_{word}"))
+def _agree(one: str, other: str) -> Column:
+    """Whether two sketches agree in ``MATCHES`` coordinates; each differing byte is folded into its lowest bit."""
+    differing = []
+    for i in range(COORDINATES // 8):
+        bits = F.col(one)[i].bitwiseXOR(F.col(other)[i])
         for shift in (4, 2, 1):
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        return F.bit_count(bits.bitwiseAND(0x0101010101010101))
-
-    agreed = (COORDINATES - sum(map(differing, words))).alias("agreed")
-    met = entries.join(others, "key").where(F.col("component") != F.col("other_component"))
-    return met.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), agreed).where(
-        F.col("agreed") >= MATCHES).distinct()
-
+        differing.append(F.bit_count(bits.bitwiseAND(0x0101010101010101)))
+    return reduce(Column.__add__, differing) <= COORDINATES - MATCHES
 
-def _side(sets: DataFrame, column: str, node: str, name: str) -> DataFrame:
-    return sets.select(F.col("node").alias(node), F.col(column).alias(name))
 
+def _similar(one: str, other: str, percent: int) -> Column:
+    """Whether two full sets have a Jaccard similarity of ``percent`` or more."""
+    common = F.size(F.array_intersect(one, other)).cast("long")
+    return common * (100 + percent) >= (F.size(one).cast("long") + F.size(other)) * percent
 
-def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs ``(a, b)`` whose signatures agree often enough, with the number of agreements."""
-    agreed = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda same: same))
-    return stored(pairs.join(_side(sets, "signature", "b", "sb"), "b").join(_side(sets, "signature", "a", "sa"), "a")
-                  .select("a", "b", agreed.alias("agreed")).where(F.col("agreed") >= MATCHES).distinct(), "alike")
 
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs ``(a, b)`` whose full sets are similar; sketches sort out most others before the sets are read."""
+    def side(column: str, node: str) -> DataFrame:
+        return sets.select(F.col("node").alias(node), F.col(column).alias(f"{column}_{node}"))
 
-def _confirmed(alike: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs ``(a, b)`` whose full sets are similar."""
-    common = F.size(F.array_intersect("xa", "xb"))
-    return alike.select("a", "b").join(_side(sets, "shingles", "b", "xb"), "b").join(_side(sets, "shingles", "a", "xa"), "a").where(
-        common * 100 >= (F.size("xa") + F.size("xb") - common) * percent).select("a", "b")
+    alike = stored(pairs.join(side("sketch", "b"), "b").join(side("sketch", "a"), "a").where(
+        _agree("sketch_a", "sketch_b")).select("a", "b"), "alike")
+    return alike.join(side("shingles", "b"), "b").join(side("shingles", "a"), "a").where(
+        _similar("shingles_a", "shingles_b", percent)).select("a", "b")
 
 
-def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Those of ``pairs`` that join different groups, with both groups as ``ga`` and ``gb``."""
-    named = pairs.select("a", "b", "agreed")
-    for node, group in (("a", "ga"), ("b", "gb")):
-        named = named.join(groups.select(F.col("node").alias(node), F.col("component").alias(group)), node, "left").withColumn(
-            group, F.coalesce(group, node))
-    return named.where("ga <> gb")
+def _links_between(postings: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All similar pairs ``(a, b)`` of different groups that share a posting list.
 
-
-def _joined_groups(links: DataFrame, groups: DataFrame, alike: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``groups`` of ``links`` after every pair in ``alike`` that can still join two of them was compared.
-
-    One link is enough to join two groups, so the likeliest pairs of each two groups are compared first;
-    the others follow only where these brought no link.
+    Of two sets in different groups, at least one lies outside the group that is most frequent in their common list,
+    so one side of the join leaves that group out. Pairs are compared where they meet, in the first list they share,
+    and only links leave the join.
     """
-    open_pairs = stored(_between(alike, groups), "open_pairs")
-    low, high = F.least("ga", "gb").alias("low"), F.greatest("ga", "gb").alias("high")
-    likely = open_pairs.groupBy(low, high, (F.xxhash64("a", "b") % TRIALS).alias("trial")).agg(
-        F.max_by(F.struct("a", "b"), F.struct("agreed", "a", "b")).alias("pair")).select("pair.*")
-    likely = stored(likely, "likely_pairs")
-    for step in (likely, None):
-        if step is None:
-            step = _between(open_pairs.join(likely, ["a", "b"], "left_anti"), groups)
-        found = stored(_confirmed(step, sets, percent), "links")
-        if found.limit(1).count():
-            links = links.unionByName(found)
-            groups = stored(connected_components(links), "groups")
-    return groups
+    grouped = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    each = grouped.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = each.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"))
+    sets = sets.select("node", "bands", "shingles")
+    entries = stored(grouped.join(main.where("groups > 1").select("key", "main"), "key").join(sets, "node"), "open_postings")
+    others = entries.where("component <> main").select("key", *[
+        F.col(c).alias(f"other_{c}") for c in ("node", "component", "bands", "shingles")])
+    # Two sets outside the most frequent group meet twice; the smaller id looks for the larger.
+    once = (F.col("component") == F.col("main")) | (F.col("node") < F.col("other_node"))
+    first = F.array_position(F.zip_with("bands", "other_bands", lambda key, other: key == other), True) == F.col("band") + 1
+    return entries.join(others, "key").where(
+        (F.col("component") != F.col("other_component")) & once & first & _similar("shingles", "other_shingles", percent)
+    ).select(F.col("node").alias("a"), F.col("other_node").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -189,19 +156,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``kept`` (whether that id is the row's own). Other columns of ``docs`` are
     ignored; repeated rows give repeated results.
 
-    Equal sets are one node from the start. Nodes are posted under their signature
-    coordinates and tested against the leaders of the posting lists they share with them most
-    often. Only nodes that still share a list with another group are then compared, and of those
-    only pairs of different groups that collide, so a group of near copies costs a few tests for each
-    member, not one for each pair. Every link is confirmed on the full sets. Pairs that agree in fewer than
-    ``MATCHES`` coordinates are not compared, which loses about one in 100,000 links at the similarity limit.
+    Equal sets are one node from the start. Nodes are posted under bands of their signature and
+    compared with the leader of each posting list, which joins most near copies at the cost of a few tests a
+    member. Only lists that still hold several groups are then searched for links between these.
+    Every link is confirmed on the full sets. Pairs of similarity 0.8 that share no band or agree in fewer than
+    ``MATCHES`` coordinates are lost; that is about one in 200,000, and fewer the more alike they are.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
     rows = stored(map_batches(keyed, partial(_signatures, words=words, with_sets=False), _SIGNATURE), "signatures")
-    nodes = rows.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
-    postings = stored(_postings(nodes), "postings")
+    nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    postings = stored(_postings(rows), "postings")
 
     one = F.min(F.struct("doc_id", "text_key")).alias("one")
     chosen = rows.join(postings.select("node").distinct(), "node", "left_semi").groupBy("node").agg(one).select(
@@ -214,17 +179,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         sets = sets.dropDuplicates(["node"])
     sets = stored(sets, "shingle_sets")
 
-    leaders = postings.groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("b"))
-    met = postings.join(leaders, "key").where("node <> b").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n"))
-    best = met.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), False), 1, LEADERS).alias("best"))
-    links = stored(_confirmed(_alike(best.select("a", F.explode("best.b").alias("b")), sets), sets, percent), "links")
-    groups = stored(connected_components(links), "groups")
-
-    grouped = postings.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_nodes = stored(grouped.join(mixed.select("key"), "key").select("node", "component").distinct(), "open_nodes")
-    open_nodes = stored(_near_others(open_nodes, nodes), "open_nodes")
-    groups = _joined_groups(links, groups, _open_pairs(open_nodes, nodes, postings), sets, percent)
+    links = postings.select(F.col("node").alias("a"), F.col("node").alias("b")).where("a <> b")
+    groups = postings.select("node", F.col("node").alias("component")).where("node <> component")
+    for _ in range(LEADERS):
+        # A leader meets its whole list, so only the other members can have links left to find.
+        led = stored(postings.join(_leaders(postings), "key").where("node <> leader"), "led_postings")
+        pairs = led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+        links = links.unionByName(stored(_confirmed(pairs, sets, percent), "links"))
+        groups, postings = stored(connected_components(links), "groups"), led.drop("leader")
+    found = stored(_links_between(postings, groups, sets, percent), "links")
+    if not found.isEmpty():
+        groups = stored(connected_components(links.unionByName(found)), "groups")
 
     named = nodes.select("node", "first_id").join(groups, "node")
     named = named.join(named.groupBy("component").agg(F.min("first_id").alias("group_id")), "component").select("node", "component", "group_id")

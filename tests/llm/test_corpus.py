@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hourcast.llm import (
-    bpe, factors, jobs, line_rules, minhash, mixing, records, repeats, suffixes, surrogates, toxicity, vectors)
+    bpe, factors, jobs, line_rules, minhash, mixing, records, repeats, suffixes, surrogates, toxicity, vectors, work)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, row string, size int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -76,7 +76,7 @@ def test_near_duplicates(docs, rows, nothing):
 
 
 def test_near_duplicates_of_repeated_rows(spark, monkeypatch):
-    # Without leaders, all pairs are found by their rare shingles.
+    # Without leaders, all pairs are found where they share a posting list.
     monkeypatch.setattr(minhash, "LEADERS", 0)
     words = [f"word{i}" for i in range(200)]
     made = [(i, " ".join([*words[:60 * i], f"other{i}", *words[60 * i + 1:]])) for i in range(1, 4)]
@@ -84,6 +84,29 @@ def test_near_duplicates_of_repeated_rows(spark, monkeypatch):
     assert {row[0] for row in minhash.near_duplicates(docs, 2).select("component_id").collect()} == {1}
 
 
+def test_variants_below_the_limit_are_not_stored_as_pairs(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, name):
+        result = work.stored(df, name)
+        sizes.append(result.count())
+        return result
+
+    monkeypatch.setattr(minhash, "stored", counted)
+    # Every text replaces other words of the same base, so that two of them have a similarity of about 0.7.
+    rng = random.Random(3)
+    made = [(i, " ".join(f"other{i}" if rng.random() < 0.045 else f"word{j}" for j in range(400))) for i in range(200)]
+    sets = [shingles(text, 2) for _, text in made]
+    links = [(a, b) for b in range(200) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    least = list(range(200))
+    for _ in range(200):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    found = minhash.near_duplicates(spark.createDataFrame(made, "doc_id long, text string"), 2).select("doc_id", "component_id")
+    same_rows(found, list(enumerate(least)))
+    assert max(sizes) <= 50 * len(made)
+
+
 def test_repeated_passages(docs, rows, nothing, monkeypatch):
     tokens = [words_of(row[1]) for row in rows]
     count = collections.Counter(tuple(w[i:i + 35]) for w in tokens for i in range(len(w) - 34))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +22,25 @@ def files_by_schema(spark: SparkSession, landing_dir: str) -> dict[str, list[str
     """Parquet files below ``landing_dir``, grouped by their schema (as JSON). Only file footers are read."""
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
                .load(landing_dir).select("path").orderBy("path"))
+    paths = [row["path"] for row in listing.collect()]
     groups: dict[str, list[str]] = {}
-    for row in listing.toLocalIterator():
-        groups.setdefault(spark.read.parquet(row["path"]).schema.json(), []).append(row["path"])
+    with ThreadPoolExecutor(8) as pool:
+        for path, schema in zip(paths, pool.map(lambda path: spark.read.parquet(path).schema.json(), paths)):
+            groups.setdefault(schema, []).append(path)
     return groups
 
 
 def load_raw(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
     """Load all files below ``landing_dir`` into the raw table ``root``, replacing what it held.
 
-    Files of equal schema are read in one scan. The table has the lineage columns and ``source_row``, which
-    holds the file's own field names and types, fields that are null included.
+    Files of equal schema are read in one scan. The table has the lineage columns, ``field_names`` with the file's own
+    field names in code-point order, one per line, and ``source_row``, which holds the row under these names and with the file's
+    own types, fields that are null included.
     """
     parts = [spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*files)
              for schema, files in files_by_schema(spark, landing_dir).items()]
-    rows = [part.select(*file_lineage(landing_dir), F.to_variant_object(F.struct(*[F.col(f"`{c}`") for c in part.columns])).alias("source_row"))
+    rows = [part.select(*file_lineage(landing_dir), F.lit("\n".join(sorted(part.columns))).alias("field_names"),
+                        F.to_variant_object(F.struct(*[F.col(f"`{c}`") for c in part.columns])).alias("source_row"))
             for part in parts]
     if not rows:
         raise FileNotFoundError(f"no Parquet file below {landing_dir}")
@@ -56,5 +61,4 @@ def raw_fields(raw: DataFrame) -> DataFrame:
         kind = "double" if field.name in FRACTIONAL else field.dataType.simpleString()
         names = AIRPORT_FEE_SPELLINGS if field.name == "Airport_fee" else [field.name]
         columns.append(F.coalesce(*[_value(name, kind) for name in names]).alias(field.name))
-    names = F.array_sort(F.map_keys(F.col("source_row").cast("map<string,variant>")))
-    return raw.select("file_name", "file_row_number", "load_timestamp", names.alias("fields"), *columns)
+    return raw.select("file_name", "file_row_number", "load_timestamp", F.split("field_names", "\n").alias("fields"), *columns)

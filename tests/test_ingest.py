@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import curate
 from hourcast.session import local_path, new_run_folder
+from hourcast.sources import raw_rows
 from hourcast.sources.tables import RAW_TRIPS, TRIP_SOURCE_FIELDS
 from hourcast.streaming import ingest
 
@@ -54,3 +55,19 @@ def test_raw_rows_are_written_where_they_are_read(spark):
     # A shuffle would have mixed the rows of the one file that was read.
     in_order = [r["file_row_number"] for r in raw.select("file_row_number").collect()]
     assert in_order == sorted(in_order)
+
+
+def test_rows_of_a_file_in_parts_are_numbered_through(spark):
+    run = local_path(new_run_folder(spark, "ingest_test"))
+    # Made-up trips for the test: one file in two parts and one whole file.
+    for path, vendors in (("a 2024-01.parquet/rows-after-000000000000.parquet", [1, 2]), ("a 2024-01.parquet/rows-after-000000000002.parquet", [3]),
+                          ("b_2024-02.parquet", [4])):
+        os.makedirs(os.path.dirname(f"{run}/landing/{path}"), exist_ok=True)
+        pq.write_table(pa.table({"VendorID": pa.array(vendors, pa.int32())}), f"{run}/landing/{path}")
+    expected = [("a 2024-01.parquet", 1, 1), ("a 2024-01.parquet", 2, 2), ("a 2024-01.parquet", 3, 3), ("b_2024-02.parquet", 1, 4)]
+    ingest.ingest_landed_files(spark, f"{run}/landing", f"{run}/raw", f"{run}/checkpoint", TRIP_SOURCE_FIELDS)
+    whole = raw_rows.raw_fields(raw_rows.load_raw(spark, f"{run}/landing", f"{run}/raw_rows"))
+    for rows in (spark.read.parquet(f"{run}/raw"), whole):
+        assert sorted(tuple(r) for r in rows.select("file_name", "file_row_number", "VendorID").collect()) == expected
+    assert {tuple(r["fields"]) for r in whole.collect()} == {("VendorID",)}
+    assert os.path.exists(f"{run}/raw/batch_id=0") and not os.path.exists(f"{run}/raw/batch_id=1")

@@ -127,3 +127,13 @@ def test_latest_rows_are_found_without_sorting_the_log(spark):
     latest = refresh._latest(spark, run, "counts", 1)
     assert {tuple(r) for r in latest.collect()} == {(1, START, 6, None), (None, START, 2, START)}
     assert "SortAggregate" not in latest._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_curated_trips_are_written_where_they_are_read(spark, seed):
+    run = local_path(new_run_folder(spark, "refresh_test"))
+    land_month(f"{run}/landing", "trips_2024-01.parquet", 0, 200)
+    refresh.refresh(spark, f"{run}/landing", f"{run}/layers", seed)
+    for layer in ("curated", "cleaned"):
+        # A shuffle would have mixed the rows of the one file that was read.
+        in_order = [r["file_row_number"] for r in spark.read.parquet(f"{run}/layers/{layer}").select("file_row_number").collect()]
+        assert len(in_order) == 280 and in_order == sorted(in_order)
